@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickertone.functions.binding import let
+
 # A token is an optional '$' and a run of Unicode letters or digits.
 TOKEN_PATTERN = r"\$?[\p{L}\p{N}]+"
 
@@ -58,5 +60,7 @@ def cashtags(text: Column) -> Column:
 
 def ngrams(terms: Column, n: int) -> Column:
     """Space-joined runs of ``n`` consecutive elements; fewer than n elements give []."""
-    grams = F.transform(terms, lambda _, i: F.array_join(F.slice(terms, i + 1, n), " "))
-    return F.filter(grams, lambda _, i: i <= F.size(terms) - n)
+    def body(arr: Column) -> Column:
+        grams = F.transform(arr, lambda _, i: F.array_join(F.slice(arr, i + 1, n), " "))
+        return F.filter(grams, lambda _, i: i <= F.size(arr) - n)
+    return let(terms, body)

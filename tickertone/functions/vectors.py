@@ -7,24 +7,25 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickertone.functions.binding import let
+
 
 def sparse_counts(buckets: Column) -> Column:
     """struct(indices, counts): ascending distinct buckets and their occurrence counts."""
-    ordered = F.array_sort(buckets)
-    n = F.size(ordered)
-    run_ends = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i <= n) & ((i == n) | (F.element_at(ordered, i) != F.element_at(ordered, F.least(i + 1, n)))),
-    )
-    indices = F.transform(run_ends, lambda e: F.element_at(ordered, e))
-    counts = F.transform(
-        run_ends,
-        lambda e, j: (e - F.when(j == 0, F.lit(0)).otherwise(F.element_at(run_ends, F.greatest(j, F.lit(1))))
-                      ).cast("double"))
-    empty_i = F.array().cast("array<int>")
-    empty_c = F.array().cast("array<double>")
-    return F.when(n == 0, F.struct(empty_i.alias("indices"), empty_c.alias("counts"))).otherwise(
-        F.struct(indices.alias("indices"), counts.alias("counts")))
+    def body(ordered: Column) -> Column:
+        n = F.size(ordered)
+        run_ends = F.filter(
+            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+            lambda i: (i <= n) & ((i == n) | (F.element_at(ordered, i)
+                                              != F.element_at(ordered, F.least(i + 1, n)))),
+        )
+        return let(run_ends, lambda ends: F.struct(
+            F.transform(ends, lambda e: F.element_at(ordered, e)).alias("indices"),
+            F.transform(ends, lambda e, j: (
+                e - F.when(j == 0, F.lit(0)).otherwise(F.element_at(ends, F.greatest(j, F.lit(1))))
+            ).cast("double")).alias("counts"),
+        ))
+    return let(F.array_sort(buckets), body)
 
 
 def literal_doubles(values: list[float]) -> Column:
@@ -40,5 +41,7 @@ def weigh(indices: Column, counts: Column, weights: Column, offset: Column | Non
 
 def unit_length(values: Column) -> Column:
     """``values`` divided by their Euclidean norm; an all-zero vector stays zero."""
-    norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v * v))
-    return F.when(norm > 0, F.transform(values, lambda v: v / norm)).otherwise(values)
+    def body(vals: Column) -> Column:
+        norm = F.sqrt(F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v * v))
+        return let(norm, lambda nm: F.when(nm > 0, F.transform(vals, lambda v: v / nm)).otherwise(vals))
+    return let(values, body)

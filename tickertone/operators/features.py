@@ -45,11 +45,13 @@ def _key(parts: list[Column]) -> Column:
 
 def _keyed_terms(families, scope: Column | None) -> Column:
     """All family arrays concatenated in family order, each term prefixed by scope and family."""
+    def prefixer(parts: list[Column]):
+        return lambda x: _key(parts + [x])
+
     arrays = []
     for f in families:
-        prefix = [scope.cast("string")] if scope is not None else []
-        arrays.append(F.transform(F.coalesce(F.col(f), F.array().cast("array<string>")),
-                                  lambda x, f=f, prefix=prefix: _key(prefix + [F.lit(f), x])))
+        parts = ([scope.cast("string")] if scope is not None else []) + [F.lit(f)]
+        arrays.append(F.transform(F.coalesce(F.col(f), F.array().cast("array<string>")), prefixer(parts)))
     return F.concat(*arrays) if len(arrays) > 1 else arrays[0]
 
 

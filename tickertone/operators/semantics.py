@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.binding import let2
 from tickertone.functions.lookup import lookup_elements
 from tickertone.operators.lexical import bag_of_words
 
@@ -37,9 +38,11 @@ def frame_table(frame_lexicon: DataFrame) -> DataFrame:
 
 def sense_candidates(lemmas: Column, bigrams: Column) -> Column:
     """Lemma 0, bigram 0, lemma 1, bigram 1, ... (a bigram only where it exists)."""
-    pairs = F.transform(
-        lemmas, lambda x, i: F.filter(F.array(x, F.try_element_at(bigrams, i + 1)), lambda c: c.isNotNull()))
-    return F.flatten(pairs)
+    def body(lems: Column, bigs: Column) -> Column:
+        pairs = F.transform(
+            lems, lambda x, i: F.filter(F.array(x, F.try_element_at(bigs, i + 1)), lambda c: c.isNotNull()))
+        return F.flatten(pairs)
+    return let2(lemmas, bigrams, body)
 
 
 def annotate_synsets(df: DataFrame, sense_lexicon: DataFrame, row_key: str = "seq") -> DataFrame:

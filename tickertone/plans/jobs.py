@@ -276,3 +276,178 @@ def polar_terms_report(spark: SparkSession, data_dir: str, output: str | None =
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.approx_vocabulary_size(prepare_microblog_training_text(spark, data_dir))
+
+
+# ---------------------------------------------------------------- features
+
+
+def keep_top_terms(spark: SparkSession, data_dir: str, budget: int = 1000) -> DataFrame:
+    """Each message's lemmas filtered to the table's top lemmas, order and repeats kept."""
+    from tickertone.functions.lookup import lookup_elements
+    rows = prepare_microblog_training_text(spark, data_dir)
+    top = ranking.top_terms(ranking.term_scores(rows, ("lemmas",), with_numerator=True), {"lemmas": budget})
+    kept = lookup_elements(rows, "lemmas", "kept", top.select("term"), "term", None, "keep")
+    return kept.select("seq", F.col("kept").alias("lemmas"))
+
+
+def concat_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickertone.config import FAMILIES
+    rows = prepare_microblog_training_text(spark, data_dir)
+    arrays = [F.coalesce(F.col(f), F.array().cast("array<string>")) for f in FAMILIES]
+    return rows.select("seq", F.concat(*arrays).alias("terms"))
+
+
+def select_features(spark: SparkSession, data_dir: str, budgets: dict | None = None) -> DataFrame:
+    """Top terms chosen on the labelled microblogs, applied to the unlabelled ones."""
+    from tickertone.operators.features import apply_selection, select_terms
+    selected = select_terms(prepare_microblog_training_text(spark, data_dir), budgets or DEFAULT_BUDGETS)
+    return apply_selection(prepare_microblog_test_text(spark, data_dir), selected).select("seq", "terms")
+
+
+def _training_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickertone.operators.features import add_buckets, add_term_counts, select_terms
+    rows = prepare_microblog_training_text(spark, data_dir)
+    return add_term_counts(add_buckets(rows, select_terms(rows)))
+
+
+def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """seq, bucket, count of the selected terms of each labelled microblog."""
+    counted = _training_counts(spark, data_dir)
+    return counted.select("seq", F.explode(F.arrays_zip("indices", "counts")).alias("e")).select(
+        "seq", F.col("e.indices").alias("bucket"), F.col("e.counts").alias("count"))
+
+
+def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickertone.operators.features import idf_weights as weights
+    return weights(_training_counts(spark, data_dir))
+
+
+def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickertone.operators.features import tfidf_fitted_on_self
+    weighted = tfidf_fitted_on_self(_training_counts(spark, data_dir))
+    return weighted.select("seq", F.explode(F.arrays_zip("indices", "values")).alias("e")).select(
+        "seq", F.col("e.indices").alias("bucket"), F.col("e.values").alias("value"))
+
+
+def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickertone.plans.modeling import examples
+    return examples(prepare_microblog_training_text(spark, data_dir)).rows
+
+
+# ---------------------------------------------------------------- folds
+
+
+def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickertone.operators.folds import row_index as index
+    return index(load_microblogs_labelled(spark, data_dir).select("seq")).select("seq", "idx")
+
+
+def contiguous_folds(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    from tickertone.operators.folds import folded
+    return folded(load_microblogs_labelled(spark, data_dir).select("seq"), k).select("seq", "idx", "fold")
+
+
+def fold_term_scores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    from tickertone.operators.folds import fold_term_scores as scores
+    from tickertone.operators.folds import folded
+    f = folded(prepare_microblog_training_text(spark, data_dir), k)
+    return scores(f, k).drop("numerator")
+
+
+def fold_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    from tickertone.plans.validation import fold_examples
+    vec = fold_examples(prepare_microblog_training_text(spark, data_dir), k)
+    return vec.select(F.col("vfold").alias("fold"), "part", "seq",
+                      F.explode(F.arrays_zip("indices", "values")).alias("e")).select(
+        "fold", "part", "seq", F.col("e.indices").alias("bucket"), F.col("e.values").alias("value"))
+
+
+def constant_baseline_score(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    from tickertone.plans.validation import constant_baseline
+    parts = [
+        constant_baseline(loaded(spark, data_dir, "microblog_train", False), k).select(
+            F.lit("microblog_text").alias("corpus"), "score"),
+        constant_baseline(loaded(spark, data_dir, "microblog_train", True), k).select(
+            F.lit("microblog_spans").alias("corpus"), "score"),
+        constant_baseline(loaded(spark, data_dir, "headline_train"), k).select(
+            F.lit("headline").alias("corpus"), "score"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ---------------------------------------------------------------- learners
+
+
+def linear_regression(spark: SparkSession, data_dir: str, unit_length: bool = True) -> DataFrame:
+    from tickertone.operators.descent import LINEAR
+    from tickertone.plans.modeling import weights_of
+    return weights_of(spark, prepare_microblog_training_text(spark, data_dir), LINEAR, unit_length)
+
+
+def ridge_regression(spark: SparkSession, data_dir: str, unit_length: bool = True) -> DataFrame:
+    from tickertone.operators.descent import RIDGE
+    from tickertone.plans.modeling import weights_of
+    return weights_of(spark, prepare_microblog_training_text(spark, data_dir), RIDGE, unit_length)
+
+
+def lasso_regression(spark: SparkSession, data_dir: str, unit_length: bool = True) -> DataFrame:
+    from tickertone.operators.descent import LASSO
+    from tickertone.plans.modeling import weights_of
+    return weights_of(spark, prepare_microblog_training_text(spark, data_dir), LASSO, unit_length)
+
+
+def fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear learner fitted on the labelled microblogs, predicting the unlabelled ones."""
+    from tickertone.plans.modeling import fit_predict as run
+    return run(prepare_microblog_training_text(spark, data_dir), prepare_microblog_test_text(spark, data_dir))
+
+
+def _export_dir(spark: SparkSession, name: str) -> str:
+    return f"{table_root(spark)}/exports/{name}/{run_stamp()}"
+
+
+def score_unlabelled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whole-message microblogs scored by the linear learner, exported as JSON records."""
+    from tickertone.plans.modeling import score_unlabelled as run
+    return run(prepare_microblog_training_text(spark, data_dir), prepare_microblog_test_text(spark, data_dir),
+               output or _export_dir(spark, "microblogs_text"))
+
+
+def score_microblog_test(spark: SparkSession, data_dir: str, output: str | None = None,
+                         clip: bool = False) -> DataFrame:
+    """Span-mode microblogs scored per cashtag by the linear learner, exported as JSON records."""
+    from tickertone.plans.modeling import score_unlabelled as run
+    return run(prepare_microblog_training_spans(spark, data_dir), prepare_microblog_test_spans(spark, data_dir),
+               output or _export_dir(spark, "microblogs_spans"), clip=clip)
+
+
+def score_headline_test(spark: SparkSession, data_dir: str, output: str | None = None,
+                        clip: bool = False) -> DataFrame:
+    """Headlines scored by the linear learner, exported as JSON records."""
+    from tickertone.plans.modeling import score_unlabelled as run
+    return run(prepare_headline_training(spark, data_dir), prepare_headline_test(spark, data_dir),
+               output or _export_dir(spark, "headlines"), clip=clip, with_cashtag=False)
+
+
+def export_labelled_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the labelled headlines as CSV and return the rows read back."""
+    from tickertone.sources.export import export_labelled_csv as write, read_labelled_csv
+    target = output or f"{table_root(spark)}/exports/headline_train_csv/{run_stamp()}"
+    write(load_headlines_labelled(spark, data_dir), target)
+    return read_labelled_csv(spark, target)
+
+
+# ---------------------------------------------------------------- validation
+
+
+def cross_validate(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    from tickertone.plans.validation import cross_validate as run
+    return run(prepare_microblog_training_text(spark, data_dir), k=k)
+
+
+def cross_validate_distinct(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """As cross_validate, on the earliest row of each distinct message text only."""
+    from tickertone.plans.validation import cross_validate as run
+    prepared = prepare_microblog_training_text(spark, data_dir)
+    firsts = distinct_messages(spark, data_dir).select("seq")
+    return run(prepared.join(firsts, "seq", "left_semi"), k=k)
