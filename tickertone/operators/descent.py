@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tickertone.config import NUM_FEATURES
 from tickertone.functions.vectors import unit_length
+from tickertone.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -59,32 +60,48 @@ class Fitted:
     steps: np.ndarray
 
 
+def _pack_fn():
+    """Stack each Arrow batch of examples into one block of raw buffers."""
+    def pack(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            idx_arr = batch.column("indices")
+            lengths = np.diff(idx_arr.offsets.to_numpy()).astype(np.int32)
+            cols = idx_arr.values.to_numpy(zero_copy_only=False).astype(np.int32)
+            vals = batch.column("values").values.to_numpy(zero_copy_only=False).astype(np.float64)
+            grp = batch.column("group").to_numpy(zero_copy_only=False).astype(np.int32)
+            label = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([a.tobytes()], pa.binary()) for a in (grp, label, lengths, cols, vals)],
+                names=["grp", "label", "lengths", "cols", "vals"])
+    return pack
+
+
 def _gradient_fn(weights_bc, active_bc, n_features: int):
-    def partial(batches):
+    def partial(blocks):
         w = weights_bc.value
         active = active_bc.value
         n_learners, n_groups, _ = w.shape
         grad = np.zeros((n_learners, n_groups, n_features))
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            grp = batch.column("group").to_numpy(zero_copy_only=False).astype(np.int64)
-            label = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-            idx_arr = batch.column("indices")
-            val_arr = batch.column("values")
-            lengths = np.diff(idx_arr.offsets.to_numpy())
-            cols = idx_arr.values.to_numpy(zero_copy_only=False).astype(np.int64)
-            vals = val_arr.values.to_numpy(zero_copy_only=False).astype(np.float64)
-            rows = np.repeat(np.arange(batch.num_rows), lengths)
-            row_grp = grp[rows]
-            for li in range(n_learners):
-                if not active[li].any():
-                    continue
-                pred = np.bincount(rows, weights=vals * w[li, row_grp, cols], minlength=batch.num_rows)
-                resid = pred - label
+        for block in blocks:
+            for b in range(block.num_rows):
+                grp = np.frombuffer(block.column("grp")[b].as_py(), np.int32).astype(np.int64)
+                label = np.frombuffer(block.column("label")[b].as_py(), np.float64)
+                lengths = np.frombuffer(block.column("lengths")[b].as_py(), np.int32)
+                cols = np.frombuffer(block.column("cols")[b].as_py(), np.int32).astype(np.int64)
+                vals = np.frombuffer(block.column("vals")[b].as_py(), np.float64)
+                n = grp.size
+                rows = np.repeat(np.arange(n), lengths)
+                row_grp = grp[rows]
                 flat = row_grp * n_features + cols
-                grad[li] += np.bincount(flat, weights=vals * resid[rows],
-                                        minlength=n_groups * n_features).reshape(n_groups, n_features)
+                for li in range(n_learners):
+                    if not active[li].any():
+                        continue
+                    pred = np.bincount(rows, weights=vals * w[li].reshape(-1)[flat], minlength=n)
+                    resid = pred - label
+                    grad[li] += np.bincount(flat, weights=vals * resid[rows],
+                                            minlength=n_groups * n_features).reshape(n_groups, n_features)
         out_l, out_g, out_v = [], [], []
         for li in range(n_learners):
             for gi in range(n_groups):
@@ -117,9 +134,14 @@ def fit_descent(examples: DataFrame, learners: list[Descent], n_groups: int,
     if len(scale) != 1:
         raise ValueError("learners fitted together must share unit_length")
     spark = examples.sparkSession
-    data = prepare_examples(examples, scale.pop()).persist()
+    prepared = prepare_examples(examples, scale.pop())
+    counts = {r["group"]: r["n"] for r in prepared.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # The packed blocks are written to the shared checkpoint folder: every
+    # step then plans against a bare scan and a lost executor's blocks are
+    # re-read, not recomputed.
+    data = cut_lineage(prepared.mapInArrow(
+        _pack_fn(), "grp binary, label binary, lengths binary, cols binary, vals binary"))
     try:
-        counts = {r["group"]: r["n"] for r in data.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
         n_rows = np.array([counts.get(g, 0) for g in range(n_groups)], dtype=np.float64)
         n_learners = len(learners)
         w = np.zeros((n_learners, n_groups, num_features))

@@ -90,7 +90,8 @@ def fold_selection(folded_df: DataFrame, k: int = 10, budgets: dict | None = Non
 
 
 def fold_vectors(folded_df: DataFrame, selected: DataFrame, k: int = 10, families=FAMILIES,
-                 num_features: int = NUM_FEATURES, label_col: str | None = "sentiment_score") -> DataFrame:
+                 num_features: int = NUM_FEATURES, label_col: str | None = "sentiment_score",
+                 keep_buckets: bool = False) -> DataFrame:
     """vfold, part, seq, label, indices, values: every row vectorised once per fold.
 
     A row is 'test' in its own fold and 'train' in every other; tail rows
@@ -108,4 +109,5 @@ def fold_vectors(folded_df: DataFrame, selected: DataFrame, k: int = 10, familie
     n_rows, counts = document_frequencies(vec, "scope")
     vec = add_tfidf(vec, idf_literal(n_rows, counts, 2 * k, num_features), "scope", num_features)
     label = [F.col(label_col).alias("label")] if label_col else []
-    return vec.select("vfold", "part", "seq", *label, "indices", "values")
+    buckets = ["buckets"] if keep_buckets else []
+    return vec.select("vfold", "part", "seq", *label, "indices", "values", *buckets)

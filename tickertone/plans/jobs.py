@@ -451,3 +451,76 @@ def cross_validate_distinct(spark: SparkSession, data_dir: str, k: int = 10) ->
     prepared = prepare_microblog_training_text(spark, data_dir)
     firsts = distinct_messages(spark, data_dir).select("seq")
     return run(prepared.join(firsts, "seq", "left_semi"), k=k)
+
+
+def _bucketed_pair(spark: SparkSession, data_dir: str):
+    """Labelled and unlabelled prepared microblogs with the training selection's buckets."""
+    from tickertone.operators.features import add_buckets, select_terms
+    train = prepare_microblog_training_text(spark, data_dir)
+    test = prepare_microblog_test_text(spark, data_dir)
+    selected = select_terms(train)
+    return (add_buckets(train, selected).withColumnRenamed("sentiment_score", "label"),
+            add_buckets(test, selected))
+
+
+def random_forest_regression(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Thirty-tree forest fitted on the labelled microblogs, predicting the unlabelled ones."""
+    from tickertone.operators.forest import fit_predict_forest
+    train, test = _bucketed_pair(spark, data_dir)
+    return fit_predict_forest(train, test, seed)
+
+
+def range_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickertone.operators.kernel import range_scale as ranges
+    return ranges(training_examples(spark, data_dir))
+
+
+def _kernel_model(spark: SparkSession, data_dir: str, preset: dict):
+    from tickertone.operators.kernel import fit_kernel
+    from tickertone.plans.modeling import examples
+    ex = examples(prepare_microblog_training_text(spark, data_dir))
+    return ex, fit_kernel(ex.rows, **preset)
+
+
+def svr_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel regression (microblog preset) fitted on the labelled microblogs: its landmarks and coefficients."""
+    from tickertone.operators.kernel import MICROBLOG, model_table
+    _, model = _kernel_model(spark, data_dir, MICROBLOG)
+    return model_table(spark, model)
+
+
+def svr_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel regression fitted on the labelled microblogs, scoring the unlabelled ones."""
+    from tickertone.operators.kernel import MICROBLOG, predict_kernel
+    from tickertone.plans.modeling import vectorise
+    ex, model = _kernel_model(spark, data_dir, MICROBLOG)
+    test = vectorise(prepare_microblog_test_text(spark, data_dir), ex.selected)
+    return predict_kernel(test, model)
+
+
+def feature_ablation(spark: SparkSession, data_dir: str, learner: str = "linear") -> DataFrame:
+    from tickertone.plans.validation import feature_ablation as run
+    return run(prepare_microblog_training_text(spark, data_dir), learner)
+
+
+def compare_learners(spark: SparkSession, data_dir: str,
+                     learners: tuple[str, ...] = ("linear", "ridge", "lasso", "forest", "svr")) -> DataFrame:
+    from tickertone.plans.validation import compare_learners as run
+    return run(prepare_microblog_training_text(spark, data_dir), learners)
+
+
+def experiment_suite(spark: SparkSession, data_dir: str,
+                     learners: tuple[str, ...] = ("linear", "ridge", "lasso", "forest", "svr")) -> DataFrame:
+    """compare_learners on microblog text, microblog spans and headlines, with their kernel presets."""
+    from tickertone.operators.kernel import HEADLINE, MICROBLOG
+    from tickertone.plans.validation import compare_learners as run
+    corpora = [
+        ("microblog_text", prepare_microblog_training_text(spark, data_dir), MICROBLOG),
+        ("microblog_spans", prepare_microblog_training_spans(spark, data_dir), MICROBLOG),
+        ("headline", prepare_headline_training(spark, data_dir), HEADLINE),
+    ]
+    out = None
+    for name, rows, preset in corpora:
+        part = run(rows, learners, svr_preset=preset).select(F.lit(name).alias("corpus"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out

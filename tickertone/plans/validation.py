@@ -96,3 +96,115 @@ def constant_baseline(loaded: DataFrame, k: int = 10) -> DataFrame:
     aligned = f.where(F.col("fold") >= 0).select(
         "fold", F.col("sentiment_score").alias("gold"), F.lit(1.0).alias("predicted"))
     return fold_scores(aligned, k).where(F.col("fold") == -1).select("score")
+
+
+def _ablation_vectors(prepared: DataFrame, k: int, combinations: list[int],
+                      num_features: int = NUM_FEATURES, with_buckets: bool = False) -> DataFrame:
+    """Fold vectors of every combination, with ``group`` = combination * k + fold.
+
+    Families are ranked once per fold; a combination only switches families
+    off, so its selection is a filter of the full selection.
+    """
+    from tickertone.operators.folds import fold_term_scores
+    from tickertone.operators.ranking import top_terms
+    f = folded(prepared, k).persist()
+    scores = fold_term_scores(f, k)
+    parts = []
+    for c in combinations:
+        budgets = combination_budgets(c)
+        selected = top_terms(scores, budgets, scope=("fold",))
+        vec = fold_vectors(f, selected, k, FAMILIES, num_features, keep_buckets=with_buckets)
+        parts.append(vec.withColumn("combination", F.lit(c)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.withColumn("group", (F.col("combination") * k + F.col("vfold")).cast("int"))
+
+
+def _group_scores(vectors: DataFrame, predictions: DataFrame, k: int) -> DataFrame:
+    """combination, fold, test_rows, score from test-row predictions keyed by group and seq."""
+    gold = vectors.where(F.col("part") == "test").select("combination", "group", "vfold", "seq",
+                                                          F.col("label").alias("gold"))
+    aligned = gold.join(predictions.select("group", "seq", F.col("prediction").alias("predicted")),
+                        ["group", "seq"], "left")
+    per = []
+    for c in sorted(r["combination"] for r in gold.select("combination").distinct().collect()):
+        sub = aligned.where(F.col("combination") == c).withColumnRenamed("vfold", "fold")
+        per.append(fold_scores(sub, k).withColumn("combination", F.lit(c)))
+    out = per[0]
+    for p in per[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _descent_predictions(vectors: DataFrame, learners: list, n_groups: int) -> dict[str, DataFrame]:
+    train = vectors.where(F.col("part") == "train")
+    fitted = descent.fit_descent(train, learners, n_groups)
+    test = vectors.where(F.col("part") == "test")
+    return {lr.name: descent.predict(test, fitted, li, group_col="group", keep=["group", "seq"],
+                                     scale=lr.unit_length)
+            for li, lr in enumerate(learners)}
+
+
+def _per_group_predictions(vectors: DataFrame, groups: list[int], fit_one) -> DataFrame:
+    """Fit one model per group with ``fit_one(train, test)`` and union the predictions."""
+    out = None
+    for g in groups:
+        rows = vectors.where(F.col("group") == g)
+        pred = fit_one(rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test"))
+        pred = pred.withColumn("group", F.lit(g))
+        pred = _materialise(pred)
+        out = pred if out is None else out.unionByName(pred)
+    return out
+
+
+def forest_fit(seed: int = 42):
+    from tickertone.operators.forest import fit_predict_forest
+    return lambda train, test: fit_predict_forest(train, test, seed)
+
+
+def kernel_fit(preset: dict):
+    from tickertone.operators.kernel import fit_kernel, predict_kernel
+
+    def fit(train, test):
+        model = fit_kernel(train, **preset)
+        return predict_kernel(test, model)
+    return fit
+
+
+LEARNERS = ("linear", "ridge", "lasso", "forest", "svr")
+
+
+def compare_learners(prepared: DataFrame, learners=LEARNERS, k: int = 10, combinations=range(7),
+                     svr_preset: dict | None = None, seed: int = 42) -> DataFrame:
+    """learner, combination, score: the mean fold score of every learner on every combination."""
+    from tickertone.operators.kernel import MICROBLOG
+    combos = list(combinations)
+    by_name = {"linear": descent.LINEAR, "ridge": descent.RIDGE, "lasso": descent.LASSO}
+    vectors = _ablation_vectors(prepared, k, combos, with_buckets="forest" in learners).persist()
+    try:
+        n_groups = max(combos) * k + k
+        groups = [c * k + f for c in combos for f in range(k)]
+        predictions: dict[str, DataFrame] = {}
+        linear = [by_name[n] for n in learners if n in by_name]
+        if linear:
+            predictions.update(_descent_predictions(vectors, linear, n_groups))
+        if "forest" in learners:
+            predictions["forest"] = _per_group_predictions(vectors, groups, forest_fit(seed))
+        if "svr" in learners:
+            predictions["svr"] = _per_group_predictions(vectors, groups, kernel_fit(svr_preset or MICROBLOG))
+        results = []
+        for name in learners:
+            scores = _group_scores(vectors, predictions[name], k).where(F.col("fold") == -1)
+            results.append(_materialise(scores.select(F.lit(name).alias("learner"), "combination", "score")))
+        out = results[0]
+        for r in results[1:]:
+            out = out.unionByName(r)
+        return out
+    finally:
+        vectors.unpersist()
+
+
+def feature_ablation(prepared: DataFrame, learner: str = "linear", k: int = 10) -> DataFrame:
+    """combination, score of one learner over the seven family combinations."""
+    return compare_learners(prepared, (learner,), k).select("combination", "score")
