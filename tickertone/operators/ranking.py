@@ -132,3 +132,24 @@ def approx_vocabulary_size(df: DataFrame, families=FAMILIES, rsd: float = 0.01)
     names = spark.createDataFrame([(f,) for f in families], "family string")
     return names.join(sketches, "family", "left").select(
         "family", F.coalesce("terms", F.lit(0.0)).alias("terms"))
+
+
+def one_pass_top_terms(df: DataFrame, family: str = "lemmas", k: int = 1000,
+                       label_col: str = "sentiment_score") -> DataFrame:
+    """term, score of the k strongest terms of one family from a single aggregation.
+
+    Every row adds one extra entry under a reserved empty key, so the same
+    aggregation yields N and S beside each term's n_docs and label sum; the
+    scores are then exact (well within any error bound) and the top k is a
+    per-partition top-k merge.
+    """
+    y = label_milli(F.col(label_col))
+    entries = df.select(y.alias("_y"), F.explode(
+        F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(F.col(family)))).alias("term"))
+    stats = entries.groupBy("term").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("_y").alias("s_docs"))
+    stats = stats.persist()
+    totals = stats.where(F.col("term").isNull()).first()
+    n_total, s_total = (int(totals["n_docs"]), int(totals["s_docs"] or 0)) if totals else (0, 0)
+    scored = stats.where(F.col("term").isNotNull()).select(
+        "term", *score_columns(n_total, s_total, F.col("n_docs"), F.col("s_docs")))
+    return scored.orderBy(*strength_order()).limit(k).select("term", "score")

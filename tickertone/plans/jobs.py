@@ -524,3 +524,25 @@ def experiment_suite(spark: SparkSession, data_dir: str,
         part = run(rows, learners, svr_preset=preset).select(F.lit(name).alias("corpus"), "*")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_enrich_microblogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickertone.streaming.jobs import stream_enrich_microblogs as run
+    return run(spark, data_dir)
+
+
+def stream_score_microblogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickertone.streaming.jobs import stream_score_microblogs as run
+    return run(spark, data_dir, prepare_microblog_training_text(spark, data_dir))
+
+
+def stream_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickertone.streaming.jobs import stream_term_statistics as run
+    return run(spark, data_dir)
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
+    return ranking.one_pass_top_terms(prepare_microblog_training_text(spark, data_dir), "lemmas", k)
