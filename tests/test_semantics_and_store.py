@@ -70,3 +70,22 @@ def test_prediction_records_have_three_decimals(spark, scratch):
     write_predictions_json(df, f"{scratch}/pred")
     got = {r["id"]: r["sentiment score"] for r in spark.read.json(f"{scratch}/pred/json").collect()}
     assert got == {"1": "-0.000", "2": "1.700"}
+
+
+def test_json_corpus_scan_and_rename(spark, scratch):
+    from tickertone.sources.loaders import select_rename
+    from tickertone.sources.tables import json_scan
+    # Made-up records in the delivered JSON layouts.
+    lines = [
+        '{"id": 3, "cashtag": "$ACME", "sentiment score": "0.45", "text": "$ACME breaking out"}',
+        '{"id": "900000000000000004", "cashtag": "$GLBX", "spans": "weak guidance;$;selling"}',
+        '{"id": 5, "cashtag": "$ACME", "message": {"body": "$ACME flat today"}}',
+    ]
+    path = f"{scratch}/microblogs.json"
+    with open(path, "w") as handle:
+        handle.write("\n".join(lines))
+    df = json_scan(spark, path, "microblogs")
+    rows = select_rename(df, ["id", "cashtag", "sentiment score", "message.body"]).collect()
+    assert [r["id"] for r in rows] == ["3", "900000000000000004", "5"]
+    assert rows[0]["sentiment_score"] == "0.45"
+    assert rows[2]["text"] == "$ACME flat today"

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickertone.config import MAX_INLINE_ENTRIES
@@ -47,6 +47,8 @@ class HashedMap:
             self.n_buckets *= 2
         buckets = [dict() for _ in range(self.n_buckets)]
         for key, value, h in rows:
+            if isinstance(value, Row):
+                value = value.asDict(recursive=True)
             buckets[h % self.n_buckets][key] = True if value is None else value
         vtype = "boolean" if rows and rows[0][1] is None else value_type
         self.literal = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{vtype}>>")

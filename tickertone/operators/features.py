@@ -74,13 +74,19 @@ def apply_selection(df: DataFrame, selected: DataFrame, families=FAMILIES, out_c
 
 
 def add_buckets(df: DataFrame, selected: DataFrame, families=FAMILIES, num_features: int = NUM_FEATURES,
-                scope_col: str | None = None, row_key: str = "seq", out_col: str = "buckets") -> DataFrame:
-    """Add ``out_col``: the hash bucket of every selected term occurrence of the row."""
+                scope_col: str | None = None, row_key: str = "seq", out_col: str = "buckets",
+                value_col: str | None = None, value_type: str = "int") -> DataFrame:
+    """Add ``out_col``: the hash bucket of every selected term occurrence of the row.
+
+    With ``value_col`` the selection table's own column is returned per
+    occurrence instead of the bucket.
+    """
     scope = F.col(scope_col) if scope_col else None
     out = df.withColumn("_keyed", _keyed_terms(families, scope))
-    table = _selection_table(selected, bucket_of(F.col("term"), num_features), scope_col)
+    value = F.col(value_col) if value_col else bucket_of(F.col("term"), num_features)
+    table = _selection_table(selected, value, scope_col)
     out = lookup_elements(out, "_keyed", out_col, table, "key", "value", "map", row_key=row_key,
-                          value_type="int")
+                          value_type=value_type)
     return out.drop("_keyed")
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.config import DEFAULT_BUDGETS, FAMILIES, NUM_FEATURES
-from tickertone.operators.features import add_buckets, add_term_counts, document_frequencies, idf_literal, add_tfidf
+from tickertone.functions.hashing import bucket_of
+from tickertone.operators.features import add_buckets, add_term_counts, add_tfidf, document_frequencies, idf_literal
 from tickertone.operators.indexing import sequential_index
 from tickertone.operators.ranking import family_terms, label_milli, score_columns, top_terms
 
@@ -96,16 +97,30 @@ def fold_vectors(folded_df: DataFrame, selected: DataFrame, k: int = 10, familie
 
     A row is 'test' in its own fold and 'train' in every other; tail rows
     (fold -1) are always 'train'.  IDF is fitted on each fold's part alone.
+    Each term is looked up once: the lookup returns its bucket and a bit mask
+    of the folds that selected it, and each fold's copy of the row keeps the
+    terms whose bit is set.
     """
+    if k > 62:
+        raise ValueError("at most 62 folds")
     keep = ["seq", "fold", *families] + ([label_col] if label_col else [])
-    rows = folded_df.select(*keep, F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("vfold")) \
-        .withColumn("vfold", F.col("vfold").cast("int"))
+    masks = (selected.groupBy("family", "term")
+             .agg(F.sum(F.pow(F.lit(2), F.col("fold")).cast("bigint")).alias("mask"))
+             .withColumn("bucket", bucket_of(F.col("term"), num_features))
+             .select("family", "term", F.struct("bucket", "mask").alias("hit")))
+    rows = add_buckets(folded_df.select(*keep), masks, families, num_features, out_col="_hits",
+                       value_col="hit", value_type="struct<bucket:int,mask:bigint>")
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("vfold")) \
+        .withColumn("vfold", F.col("vfold").cast("int")) \
+        .withColumn("_bit", F.pow(F.lit(2), F.col("vfold")).cast("bigint"))
     is_test = F.col("fold") == F.col("vfold")
+    in_fold = F.transform(
+        F.filter("_hits", lambda h: h["mask"].bitwiseAND(F.col("_bit")) != 0),
+        lambda h: h["bucket"])
     rows = rows.withColumn("part", F.when(is_test, F.lit("test")).otherwise(F.lit("train"))) \
                .withColumn("scope", (F.col("vfold") * 2 + is_test.cast("int")).cast("int")) \
-               .withColumn("_rk", F.struct("vfold", "seq"))
-    sel = selected.withColumnRenamed("fold", "vfold")
-    vec = add_term_counts(add_buckets(rows, sel, families, num_features, scope_col="vfold", row_key="_rk"))
+               .withColumn("buckets", in_fold).drop("_hits", "_bit")
+    vec = add_term_counts(rows)
     n_rows, counts = document_frequencies(vec, "scope")
     vec = add_tfidf(vec, idf_literal(n_rows, counts, 2 * k, num_features), "scope", num_features)
     label = [F.col(label_col).alias("label")] if label_col else []

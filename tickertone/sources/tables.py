@@ -75,3 +75,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def corpus_scan(spark: SparkSession, data_dir: str, name: str = "microblog_train") -> DataFrame:
     """Every stored row and column of a raw corpus, values exactly as stored."""
     return read_table(spark, data_dir, name)
+
+
+# Field layout of corpora delivered as JSON: ids may be numbers or text, the
+# microblog label is spelt "sentiment score", and older microblogs carry the
+# text under message.body.
+JSON_FIELDS: dict[str, T.StructType] = {
+    "microblogs": T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("cashtag", T.StringType()),
+        T.StructField("sentiment score", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("spans", T.StringType()),
+        T.StructField("message", _MESSAGE),
+    ]),
+    "headlines": T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("company", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("sentiment", T.DoubleType()),
+    ]),
+}
+
+
+def json_scan(spark: SparkSession, path: str, layout: str, multi_line: bool = False) -> DataFrame:
+    """Read a JSON corpus (one object per line, or a pretty-printed array with ``multi_line``).
+
+    The schema is declared, so no inference pass runs; numeric ids are read as
+    their literal digits.  Span arrays and delimited span strings both arrive
+    in the ``spans`` text column (an array as its JSON text).
+    """
+    return (spark.read.schema(JSON_FIELDS[layout]).option("multiLine", multi_line)
+            .option("primitivesAsString", False).json(path))
