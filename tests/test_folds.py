@@ -45,3 +45,24 @@ def test_changing_a_folds_labels_keeps_its_selection(spark):
                            .otherwise(F.col("sentiment_score")))
     again = fold_selection(flipped, 4, {"lemmas": 2}, ("lemmas",)).where("fold = 0").select("term").collect()
     assert sorted(base) == sorted(again)
+
+
+def test_fold_vectors_equal_direct_vectorisation_per_part(spark):
+    from tickertone.operators.features import add_buckets, add_term_counts, tfidf_fitted_on_self
+    from tickertone.operators.folds import fold_selection, fold_vectors
+    words = ["a", "b", "c", "d", "e", "f", "g"]
+    rows = [(i, [words[i % 7], words[(i * 3) % 7], words[(i * 5) % 7]], [words[(i + 1) % 7]],
+             ((i * 29) % 17 - 8) / 8) for i in range(45)]
+    df = spark.createDataFrame(rows, "seq long, lemmas array<string>, frames array<string>, sentiment_score double")
+    fams = ("lemmas", "frames")
+    budgets = {"lemmas": 3, "frames": 2}
+    f = folded(df, 4)
+    selected = fold_selection(f, 4, budgets, fams)
+    got = {(r["vfold"], r["part"], r["seq"]): (r["indices"], [round(v, 9) for v in r["values"]])
+           for r in fold_vectors(f, selected, 4, fams, num_features=3).collect()}
+    for k in range(4):
+        sel = selected.where(F.col("fold") == k)
+        for part, cond in (("train", F.col("fold") != k), ("test", F.col("fold") == k)):
+            direct = tfidf_fitted_on_self(add_term_counts(add_buckets(f.where(cond), sel, fams, 3)), 3)
+            for r in direct.collect():
+                assert got[(k, part, r["seq"])] == (r["indices"], [round(v, 9) for v in r["values"]])

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickertone.functions.binding import let
+from tickertone.functions.binding import let, let2
 
 
 def sparse_counts(buckets: Column) -> Column:
@@ -28,6 +28,27 @@ def sparse_counts(buckets: Column) -> Column:
     return let(F.array_sort(buckets), body)
 
 
+def merge_sorted(keys: Column, weights: Column) -> Column:
+    """struct(indices, counts): runs of equal ``keys`` (already sorted) with their ``weights`` summed."""
+    def body(ks: Column, ws: Column) -> Column:
+        n = F.size(ks)
+        run_ends = F.filter(
+            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+            lambda i: (i <= n) & ((i == n) | (F.element_at(ks, i) != F.element_at(ks, F.least(i + 1, n)))),
+        )
+
+        def start(ends: Column, j: Column) -> Column:
+            return F.when(j == 0, F.lit(1)).otherwise(F.element_at(ends, F.greatest(j, F.lit(1))) + 1)
+
+        return let(run_ends, lambda ends: F.struct(
+            F.transform(ends, lambda e: F.element_at(ks, e)).alias("indices"),
+            F.transform(ends, lambda e, j: F.aggregate(
+                F.slice(ws, start(ends, j), e - start(ends, j) + 1), F.lit(0.0), lambda a, w: a + w)
+            ).alias("counts"),
+        ))
+    return let2(keys, weights, body)
+
+
 def literal_doubles(values: list[float]) -> Column:
     """A literal array<double>, folded from JSON at planning time."""
     return F.from_json(F.lit(json.dumps(values)), "array<double>")

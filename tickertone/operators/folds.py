@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.config import DEFAULT_BUDGETS, FAMILIES, NUM_FEATURES
+from tickertone.functions.binding import let
 from tickertone.functions.hashing import bucket_of
-from tickertone.operators.features import add_buckets, add_term_counts, add_tfidf, document_frequencies, idf_literal
+from tickertone.functions.vectors import merge_sorted, sparse_counts
+from tickertone.operators.features import add_buckets, add_tfidf, document_frequencies, idf_literal
 from tickertone.operators.indexing import sequential_index
 from tickertone.operators.ranking import family_terms, label_milli, score_columns, top_terms
 
@@ -110,19 +112,27 @@ def fold_vectors(folded_df: DataFrame, selected: DataFrame, k: int = 10, familie
              .select("family", "term", F.struct("bucket", "mask").alias("hit")))
     rows = add_buckets(folded_df.select(*keep), masks, families, num_features, out_col="_hits",
                        value_col="hit", value_type="struct<bucket:int,mask:bigint>")
+    # Count each (bucket, fold mask) pair once per row; the mask sits in the low k bits.
+    width = 2 ** k
+    keyed = F.transform("_hits", lambda h: h["bucket"].cast("bigint") * F.lit(width) + h["mask"])
+    rows = rows.withColumn("_pairs", sparse_counts(keyed)).drop("_hits")
     rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("vfold")) \
         .withColumn("vfold", F.col("vfold").cast("int")) \
         .withColumn("_bit", F.pow(F.lit(2), F.col("vfold")).cast("bigint"))
     is_test = F.col("fold") == F.col("vfold")
-    in_fold = F.transform(
-        F.filter("_hits", lambda h: h["mask"].bitwiseAND(F.col("_bit")) != 0),
-        lambda h: h["bucket"])
-    rows = rows.withColumn("part", F.when(is_test, F.lit("test")).otherwise(F.lit("train"))) \
-               .withColumn("scope", (F.col("vfold") * 2 + is_test.cast("int")).cast("int")) \
-               .withColumn("buckets", in_fold).drop("_hits", "_bit")
-    vec = add_term_counts(rows)
+    kept = F.filter(F.arrays_zip(F.col("_pairs.indices").alias("k"), F.col("_pairs.counts").alias("c")),
+                    lambda e: e["k"].bitwiseAND(F.col("_bit")) != 0)
+    merged = let(kept, lambda pairs: merge_sorted(
+        F.transform(pairs, lambda e: F.floor(e["k"] / F.lit(width)).cast("int")),
+        F.transform(pairs, lambda e: e["c"])))
+    vec = rows.withColumn("part", F.when(is_test, F.lit("test")).otherwise(F.lit("train"))) \
+              .withColumn("scope", (F.col("vfold") * 2 + is_test.cast("int")).cast("int")) \
+              .withColumn("_tf", merged) \
+              .withColumn("indices", F.col("_tf.indices")).withColumn("counts", F.col("_tf.counts")) \
+              .drop("_tf", "_pairs", "_bit")
     n_rows, counts = document_frequencies(vec, "scope")
     vec = add_tfidf(vec, idf_literal(n_rows, counts, 2 * k, num_features), "scope", num_features)
     label = [F.col(label_col).alias("label")] if label_col else []
-    buckets = ["buckets"] if keep_buckets else []
+    buckets = [F.flatten(F.zip_with("indices", "counts", lambda i, c: F.array_repeat(i, c.cast("int"))))
+               .alias("buckets")] if keep_buckets else []
     return vec.select("vfold", "part", "seq", *label, "indices", "values", *buckets)
