@@ -32,7 +32,10 @@ def forest(seed: int = 42, num_trees: int = 30, max_depth: int = 30, max_bins: i
     return RandomForestRegressor(
         featuresCol="features", labelCol=label_col, predictionCol="prediction",
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, impurity="variance",
-        featureSubsetStrategy="onethird", bootstrap=True, subsamplingRate=1.0, seed=seed)
+        featureSubsetStrategy="onethird", bootstrap=True, subsamplingRate=1.0, seed=seed,
+        # Larger per-pass histogram budget and cached node ids: fewer passes over
+        # the data for deep trees, with the same trees.
+        maxMemoryInMB=1024, cacheNodeIds=True)
 
 
 def fit_predict_forest(train: DataFrame, test: DataFrame, seed: int = 42, keep=("seq",),
