@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.config import DEFAULT_BUDGETS, FAMILIES
+from tickertone.session import cut_lineage
 
 _EXACT = "decimal(38,0)"
 
@@ -146,8 +147,8 @@ def one_pass_top_terms(df: DataFrame, family: str = "lemmas", k: int = 1000,
     y = label_milli(F.col(label_col))
     entries = df.select(y.alias("_y"), F.explode(
         F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(F.col(family)))).alias("term"))
-    stats = entries.groupBy("term").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("_y").alias("s_docs"))
-    stats = stats.persist()
+    stats = cut_lineage(
+        entries.groupBy("term").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("_y").alias("s_docs")))
     totals = stats.where(F.col("term").isNull()).first()
     n_total, s_total = (int(totals["n_docs"]), int(totals["s_docs"] or 0)) if totals else (0, 0)
     scored = stats.where(F.col("term").isNotNull()).select(
