@@ -84,6 +84,7 @@ def _gradient_fn(weights_bc, active_bc, n_features: int):
         active = active_bc.value
         n_learners, n_groups, _ = w.shape
         grad = np.zeros((n_learners, n_groups, n_features))
+        seen = np.zeros(n_groups, dtype=bool)
         for block in blocks:
             for b in range(block.num_rows):
                 grp = np.frombuffer(block.column("grp")[b].as_py(), np.int32).astype(np.int64)
@@ -92,6 +93,7 @@ def _gradient_fn(weights_bc, active_bc, n_features: int):
                 cols = np.frombuffer(block.column("cols")[b].as_py(), np.int32).astype(np.int64)
                 vals = np.frombuffer(block.column("vals")[b].as_py(), np.float64)
                 n = grp.size
+                seen[np.unique(grp)] = True
                 rows = np.repeat(np.arange(n), lengths)
                 row_grp = grp[rows]
                 flat = row_grp * n_features + cols
@@ -105,7 +107,7 @@ def _gradient_fn(weights_bc, active_bc, n_features: int):
         out_l, out_g, out_v = [], [], []
         for li in range(n_learners):
             for gi in range(n_groups):
-                if active[li, gi]:
+                if active[li, gi] and seen[gi]:
                     out_l.append(li)
                     out_g.append(gi)
                     out_v.append(grad[li, gi])
