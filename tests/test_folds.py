@@ -66,3 +66,16 @@ def test_fold_vectors_equal_direct_vectorisation_per_part(spark):
             direct = tfidf_fitted_on_self(add_term_counts(add_buckets(f.where(cond), sel, fams, 3)), 3)
             for r in direct.collect():
                 assert got[(k, part, r["seq"])] == (r["indices"], [round(v, 9) for v in r["values"]])
+
+
+def test_family_combinations_switch_groups_off():
+    from tickertone.plans.validation import feature_combinations
+    on = [{f for f, k in budgets.items() if k > 0} for budgets in feature_combinations()]
+    lexical = {"lemmas", "bigrams", "trigrams"}
+    assert on[0] == lexical | {"bnsynsets", "frames"}
+    assert on[1] == lexical | {"bnsynsets"}
+    assert on[2] == lexical | {"frames"}
+    assert on[3] == lexical
+    assert on[4] == {"bnsynsets", "frames"}
+    assert on[5] == {"bnsynsets"}
+    assert on[6] == {"frames"}

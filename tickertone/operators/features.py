@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickertone.config import DEFAULT_BUDGETS, FAMILIES, NUM_FEATURES
 from tickertone.functions.hashing import bucket_of
 from tickertone.functions.lookup import lookup_elements
-from tickertone.functions.vectors import literal_doubles, sparse_counts, unit_length, weigh
+from tickertone.functions.vectors import literal_doubles, sparse_counts, weigh
 from tickertone.operators.ranking import term_scores, top_terms
 
 _SEP = "\u0001"
@@ -97,11 +97,6 @@ def add_term_counts(df: DataFrame, buckets_col: str = "buckets") -> DataFrame:
              .withColumn("counts", F.col("_tf.counts")).drop("_tf")
 
 
-def hash_terms(terms: Column, num_features: int = NUM_FEATURES) -> Column:
-    """Bucket of every element of a term array (for already-selected terms)."""
-    return F.transform(terms, lambda t: bucket_of(t, num_features))
-
-
 def document_frequencies(df: DataFrame, scope_col: str | None = None) -> tuple[dict, dict]:
     """({scope: rows}, {(scope, bucket): rows with the bucket}) of a table with ``indices``."""
     scope = F.col(scope_col) if scope_col else F.lit(0)
@@ -154,8 +149,3 @@ def idf_weights(df: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     return buckets.join(present, "bucket", "left").select(
         "bucket", F.coalesce("df", F.lit(0)).cast("bigint").alias("df"),
         F.log((F.lit(n_rows) + 1.0) / (F.coalesce("df", F.lit(0)) + 1.0)).alias("idf"))
-
-
-def scaled(values_col: str = "values") -> Column:
-    """Unit-length copy of a values array."""
-    return unit_length(F.col(values_col))
