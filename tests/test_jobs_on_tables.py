@@ -98,3 +98,16 @@ def test_odd_tables_load_and_enrich(spark, data_root):
     stored = spark.read.parquet(f"{odd}/microblog_train.parquet").count()
     counted = sum(r["rows"] for r in report if r["corpus"] == "microblog_train")
     assert stored == loaded.count() + counted
+
+
+def test_stream_restarts_change_nothing(spark, sf0001, scratch):
+    from tickertone.streaming.jobs import stream_enrich_microblogs, stream_term_statistics
+    where = f"{scratch}/enriched_stream"
+    first = sorted(r["seq"] for r in stream_enrich_microblogs(spark, sf0001, where).collect())
+    again = sorted(r["seq"] for r in stream_enrich_microblogs(spark, sf0001, where).collect())
+    assert first == again
+    assert len(first) == len(set(first)) == jobs.load_microblogs_labelled(spark, sf0001).count()
+    stats = f"{scratch}/stats_stream"
+    one = {(r["family"], r["term"]): r["n_docs"] for r in stream_term_statistics(spark, sf0001, stats).collect()}
+    two = {(r["family"], r["term"]): r["n_docs"] for r in stream_term_statistics(spark, sf0001, stats).collect()}
+    assert one == two
