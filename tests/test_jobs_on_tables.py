@@ -111,3 +111,16 @@ def test_stream_restarts_change_nothing(spark, sf0001, scratch):
     one = {(r["family"], r["term"]): r["n_docs"] for r in stream_term_statistics(spark, sf0001, stats).collect()}
     two = {(r["family"], r["term"]): r["n_docs"] for r in stream_term_statistics(spark, sf0001, stats).collect()}
     assert one == two
+
+
+def test_headline_scores_are_exported_once_per_row(spark, sf0001, scratch):
+    import re
+    out = f"{scratch}/headline_scores"
+    scored = jobs.score_headline_test(spark, sf0001, output=out)
+    records = spark.read.json(f"{out}/json").collect()
+    assert len(records) == scored.count() == jobs.load_headlines_unlabelled(spark, sf0001).count()
+    assert all(re.fullmatch(r"-?\d+\.\d{3}", r["sentiment score"]) for r in records)
+    by_id = {}
+    for r in scored.collect():
+        by_id.setdefault(r["id"], set()).add(f"{r['sentiment_score']:.3f}")
+    assert all(r["sentiment score"] in by_id[r["id"]] or r["sentiment score"] == "-0.000" for r in records)
