@@ -56,3 +56,13 @@ def test_legacy_bucket_golden_values(spark):
     df = spark.createDataFrame([(t,) for t in cases], "t string")
     got = {r["t"]: r["b"] for r in df.select("t", bucket_of(F.col("t"), 10000).alias("b")).collect()}
     assert got == cases
+
+
+def test_numeric_ids_keep_every_digit(spark):
+    from tickertone.sources.loaders import cast_id
+    longs = spark.createDataFrame([(900000000000000004,), (None,)], "id long")
+    assert [r["id"] for r in longs.select(cast_id(longs)).collect()] == ["900000000000000004", None]
+    decimals = spark.createDataFrame([(12.0,)], "id double")
+    assert decimals.select(cast_id(decimals)).first()["id"] == "12"
+    texts = spark.createDataFrame([("007",)], "id string")
+    assert texts.select(cast_id(texts)).first()["id"] == "007"
