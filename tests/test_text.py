@@ -66,3 +66,24 @@ def test_numeric_ids_keep_every_digit(spark):
     assert decimals.select(cast_id(decimals)).first()["id"] == "12"
     texts = spark.createDataFrame([("007",)], "id string")
     assert texts.select(cast_id(texts)).first()["id"] == "007"
+
+
+def test_rejects_take_the_first_broken_rule(spark):
+    from tickertone.sources.loaders import load_microblogs_labelled, load_rejects
+    from tickertone.sources.tables import SCHEMAS
+    # Made-up stored rows: seq 1 is delivered three times; the others each break rules.
+    rows = [
+        (1, "a", "$A", "0.5", "t", None, None, None), (1, "a", "$A", "0.5", "t", None, None, None),
+        (1, "a", "$A", "0.5", "t", None, None, None),
+        (2, None, None, None, None, None, None, None),
+        (3, "c", None, "0.1", "t", None, None, None),
+        (4, "d", "$D", None, "t", None, None, None),
+        (5, "e", "$E", "n/a", "t", None, None, None),
+        (6, "f", "$F", " 1.0", "", None, None, None),
+    ]
+    raw = spark.createDataFrame(rows, SCHEMAS["microblog_train"])
+    got = {r["reason"]: r["rows"] for r in load_rejects(raw, "microblog_train", True).collect()}
+    assert got == {"repeated_delivery": 2, "missing_id": 1, "missing_cashtag": 1, "missing_label": 1, "bad_label": 1}
+    kept = load_microblogs_labelled(raw)
+    assert sorted(r["seq"] for r in kept.collect()) == [1, 6]
+    assert kept.count() + sum(got.values()) == len(rows)
