@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import simhash
+from tickertone.llm import simhash, token_files
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint of every document and the near-duplicate group it belongs to, to keep one text of each group."""
     found = simhash.near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return found.select("doc_id", simhash.fingerprint_text(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the corpus as token files and check them: place, length and checksum of each document's ids."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    listing = token_files.write_token_files(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_file, end_id=2)
+    return token_files.read_token_files(listing).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
