@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import simhash, token_files
+from tickertone.llm import mixture, ring, simhash, token_files
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,3 +23,19 @@ def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_files.read_token_files(listing).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deal all documents over 40 shards whose row counts differ by one at most, equal texts side by side."""
+    text = F.coalesce("text", F.lit(""))
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
+        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), F.xxhash64("text").alias("text_hash"))
+    return ring.assign_shards(documents, F.col("text_hash"), F.col("doc_id"), shards=40).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a training mix takes from each document so that sources meet their target shares."""
+    mix = mixture.mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source"))
+    return mix.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
