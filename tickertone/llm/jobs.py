@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import mixture, ring, simhash, token_files
+from tickertone.llm import contamination, mixture, quality, ring, simhash, token_files
+
+# Documents that score at least this much are kept.
+GOOD_SCORE = 0.7
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,3 +42,22 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a training mix takes from each document so that sources meet their target shares."""
     mix = mixture.mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source"))
     return mix.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled documents that aren't held out."""
+    measured, model = quality.train(spark.read.parquet(f"{sf_dir}/documents.parquet"),
+                                    spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return (measured.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"),
+                            quality.quality_score(F.col("vector"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, how much of each, and of which items."""
+    stored = contamination.store_benchmark(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    hits = contamination.benchmark_hits(F.col("text"), stored)
+    return (spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", hits.alias("found"))
+            .select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("bigint").alias("n_items"),
+                    F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
+                    (F.col("found.n_hit") > 0).alias("contaminated")))
