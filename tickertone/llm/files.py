@@ -40,7 +40,7 @@ def write_file(folder: str, name: str, data: bytes) -> str:
     address = f"{folder}/{uuid.uuid4().hex[:12]}-{name}"
     store, path = _located(address)
     store.create_dir(path.rpartition("/")[0], recursive=True)
-    with store.open_output_stream(path) as out:
+    with store.open_output_stream(path, compression=None) as out:
         out.write(data)
     return address
 

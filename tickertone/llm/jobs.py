@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import contamination, mixture, quality, ring, simhash, token_files
+from tickertone.llm import contamination, hosts, mixture, neighbours, quality, ring, simhash, token_files, warc
 
 # Documents that score at least this much are kept.
 GOOD_SCORE = 0.7
 
+URL_RULES = [hosts.Rule("block", "net/"), hosts.Rule("allow", "example.net/en/"),
+             hosts.Rule("block", "example.com/de/"), hosts.Rule("allow", "org/fr/")]
+
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint of every document and the near-duplicate group it belongs to, to keep one text of each group."""
@@ -61,3 +64,21 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
             .select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("bigint").alias("n_items"),
                     F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
                     (F.col("found.n_hit") > 0).alias("contaminated")))
+
+
+def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which web pages to keep, by address rules and by how trust spreads over links between hosts."""
+    return hosts.judge_pages(spark.read.parquet(f"{sf_dir}/pages.parquet"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth embedding."""
+    embeddings = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0, k=20)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives, storing equal payloads once, and read back what the archives say."""
+    index = warc.write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), date="1970-01-01T00:00:00Z")
+    return warc.read_archives(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
