@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import contamination, hosts, mixture, neighbours, quality, ring, simhash, token_files, warc
+from tickertone.llm import (
+    contamination,
+    hosts,
+    language_model,
+    mixture,
+    neighbours,
+    quality,
+    ring,
+    simhash,
+    token_files,
+    warc,
+)
 
 # Documents that score at least this much are kept.
 GOOD_SCORE = 0.7
@@ -82,3 +93,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     index = warc.write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), date="1970-01-01T00:00:00Z")
     return warc.read_archives(index).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each document fits a language model of the whole corpus."""
+    return language_model.score_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
