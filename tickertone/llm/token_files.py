@@ -31,7 +31,10 @@ MAGIC = b"TOKRANS1"
 BLOCK_TOKENS = 1 << 20
 FILE_TOKENS = 1 << 24
 # Words whose ids a worker remembers; when full, it starts anew.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 1_000_000
+# New words are encoded many at a time, divided by a control character that is a token of its own.
+DIVIDER = "\x01"
+_WORDS_AT_ONCE = 16
 
 
 class WordMemo:
@@ -45,13 +48,24 @@ class WordMemo:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._known: dict[str, bytes] = {}
+        (self._divider,) = self._tokenizer.encode(DIVIDER, add_special_tokens=False).ids
 
     def _learn(self, words: set[str]) -> None:
         # A full stop or comma after a letter is a token of its own.
         stems = {w: w[:-1] if len(w) > 1 and w[-1] in ".," and w[-2].isalpha() else w for w in words}
         new = [w for w in {*stems.values(), ".", ","} if w not in self._known]
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        odd = [w for w in new if DIVIDER in w]
+        for word, found in zip(odd, self._tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
             self._known[word] = np.array(found.ids, "<u4").tobytes()
+        plain = [w for w in new if DIVIDER not in w] if odd else new
+        groups = [plain[i:i + _WORDS_AT_ONCE] for i in range(0, len(plain), _WORDS_AT_ONCE)]
+        texts = [f" {DIVIDER} ".join(group) for group in groups]
+        for group, found in zip(groups, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(group, [*np.flatnonzero(ids == self._divider).tolist(), len(ids)]):
+                self._known[word] = data[4 * start:4 * end]
+                start = end + 1
         for word, stem in stems.items():
             if word != stem:
                 self._known[word] = self._known[stem] + self._known[word[-1]]
