@@ -200,7 +200,7 @@ def score_documents(documents: DataFrame, group_tokens: int = GROUP_TOKENS) -> D
     place = F.xxhash64("doc_id", "ids")
     corpus = written(
         hashed.withColumn("grp", F.pmod(place, F.lit(n_groups))).withColumn("half", F.pmod(F.shiftright(place, 40), F.lit(2)))
-        .repartition(n_groups, "grp").sortWithinPartitions("grp", "half", place), "hashed")
+        .repartitionByRange(n_groups, "grp").sortWithinPartitions("grp", "half", place), "hashed")
     values = _trained(corpus, 1, _trained(corpus, 0, None))
 
     @F.arrow_udf("double")

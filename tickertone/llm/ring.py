@@ -71,7 +71,7 @@ def assign_shards(documents: DataFrame, text: Column, tie_break: Column, shards:
                             tie_break.alias("tie"))
     points = spark.range(shards * virtual_nodes).select(
         F.lit(None).cast(keys.schema["row"].dataType).alias("row"),
-        F.xxhash64(F.lit("shard"), F.col("id")).alias("at"), F.pmod("id", F.lit(shards)).cast("int").alias("point"),
+        F.xxhash64(F.lit("shard"), F.col("id")).alias("at"), F.floor(F.col("id") / virtual_nodes).cast("int").alias("point"),
         F.lit(None).cast(keys.schema["tie"].dataType).alias("tie"))
     # A point comes after the documents that share its place.
     ring = numbered(keys.unionByName(points), [F.col("at"), F.col("point").asc_nulls_first(), F.col("tie")], "rank")
