@@ -17,6 +17,9 @@ CASHTAG_PATTERN = r"(?<![\p{L}\p{N}])\$([A-Za-z]{1,6})(?![\p{L}\p{N}])"
 # Delimiter between span fragments in unlabelled microblogs.
 SPAN_DELIMITER = ";$;"
 
+# A decimal number, with an exponent or without.
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 _BLANKS = r"^[\s ]+|[\s ]+$"
 
 
@@ -42,9 +45,18 @@ def clean_delimited_spans(spans: Column) -> Column:
 
 
 def parse_label(raw: Column) -> Column:
-    """Textual label as a double: blanks trimmed, null unless a finite number."""
-    value = F.regexp_replace(raw, _BLANKS, "").try_cast("double")
-    return F.when(finite(value), value)
+    """Textual label as a double: blanks trimmed, null unless a finite decimal number."""
+    trimmed = F.regexp_replace(raw, _BLANKS, "")
+    value = trimmed.try_cast("double")
+    return F.when(trimmed.rlike(DECIMAL_PATTERN) & finite(value), value)
+
+
+def label_thousandths(label: Column) -> Column:
+    """Label times 1000 as an exact integer; a label with more than three decimals is an error."""
+    whole = F.round(label * 1000).cast("bigint")
+    exact = F.abs(label * 1000 - whole) < 1e-6
+    return F.when(label.isNull() | exact, whole).otherwise(
+        F.raise_error(F.concat(F.lit("label has more than three decimals: "), label.cast("string"))).cast("bigint"))
 
 
 def finite(value: Column) -> Column:

@@ -13,8 +13,8 @@ length first.
 Many models are fitted at once: every example carries a dense ``group`` id
 (for example a cross-validation fold) and every learner is fitted on every
 group.  Each step is one Spark job: tasks compute partial gradients of all
-active models with NumPy over Arrow batches, the partial sums are added in
-the JVM, and only one weight-sized vector per model reaches the Spark driver.
+active models with NumPy over Arrow batches, other tasks add up the partial sums
+of a model, and only one weight-sized vector per model reaches the Spark driver.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,20 +102,29 @@ def _gradient_fn(weights_bc, active_bc, n_features: int):
                     resid = pred - label
                     grad[li] += np.bincount(flat, weights=vals * resid[rows],
                                             minlength=n_groups * n_features).reshape(n_groups, n_features)
-        out_l, out_g, out_v = [], [], []
-        for li in range(n_learners):
-            for gi in range(n_groups):
-                if active[li, gi] and seen[gi]:
-                    out_l.append(li)
-                    out_g.append(gi)
-                    out_v.append(grad[li, gi])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out_l, pa.int32()), pa.array(out_g, pa.int32()),
-             pa.array([v.tolist() for v in out_v], pa.list_(pa.float64()))],
-            names=["learner", "grp", "g"])
+        found = np.argwhere(active & seen)
+        yield _gradient_batch(found, [grad[li, gi] for li, gi in found])
     return partial
 
 
+def _gradient_batch(models: np.ndarray, grads: list[np.ndarray]) -> pa.RecordBatch:
+    models = np.asarray(models, np.int32).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(models[:, 0]), pa.array(models[:, 1]), pa.array([g.tobytes() for g in grads], pa.binary())],
+        names=["learner", "grp", "g"])
+
+
+def _sum_gradients(batches):
+    """Add up the partial gradients of every model that a task receives."""
+    totals: dict[tuple[int, int], np.ndarray] = {}
+    for batch in batches:
+        for li, gi, g in zip(*(batch.column(c).to_pylist() for c in ("learner", "grp", "g"))):
+            part = np.frombuffer(g, np.float64)
+            totals[li, gi] = totals[li, gi] + part if (li, gi) in totals else part
+    if totals:
+        yield _gradient_batch(list(totals), list(totals.values()))
+
+
 def prepare_examples(examples: DataFrame, scale: bool) -> DataFrame:
     """group, label, indices, values (unit length when ``scale``)."""
     values = unit_length(F.col("values")) if scale else F.col("values")
@@ -158,17 +165,14 @@ def fit_descent(examples: DataFrame, learners: list[Descent], n_groups: int,
                 break
             w_bc = spark.sparkContext.broadcast(w)
             a_bc = spark.sparkContext.broadcast(active.copy())
-            partial = data.mapInArrow(_gradient_fn(w_bc, a_bc, num_features),
-                                      "learner int, grp int, g array<double>")
-            summed = (partial.groupBy("learner", "grp")
-                      .agg(Summarizer.sum(array_to_vector("g")).alias("g"))
-                      .select("learner", "grp", vector_to_array("g").alias("g")).toArrow())
+            schema = "learner int, grp int, g binary"
+            partial = data.mapInArrow(_gradient_fn(w_bc, a_bc, num_features), schema)
+            # One task adds up a handful of models.
+            adders = 1 + int(active.sum()) // 8
+            summed = partial.repartition(adders, "learner", "grp").mapInArrow(_sum_gradients, schema).collect()
             w_bc.unpersist()
             a_bc.unpersist()
-            grads = {}
-            for li, gi, g in zip(summed.column("learner").to_pylist(), summed.column("grp").to_pylist(),
-                                 summed.column("g").to_numpy(zero_copy_only=False)):
-                grads[(li, gi)] = np.asarray(g, dtype=np.float64)
+            grads = {(r["learner"], r["grp"]): np.frombuffer(r["g"], np.float64) for r in summed}
             for li, lr in enumerate(learners):
                 eta = lr.step / np.sqrt(t)
                 for gi in np.nonzero(active[li])[0]:

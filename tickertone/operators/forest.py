@@ -26,34 +26,25 @@ def ml_vectors(df: DataFrame, num_features: int = NUM_FEATURES, buckets_col: str
     return weighted.drop("_tok", "_tf")
 
 
-def histogram_budget_mb(spark, cap: int = 1024) -> int:
-    """Per-pass histogram memory for tree growing: ``cap`` MB, at most an eighth of the executor heap."""
-    conf = spark.sparkContext.getConf()
-    memory = conf.get("spark.executor.memory", None)
-    if spark.sparkContext.master.startswith("local") or not memory:
-        heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2 ** 20
-    else:
-        units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-        text = memory.strip().lower().rstrip("b")
-        heap_mb = int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text) // 2 ** 20
-    return int(max(64, min(cap, heap_mb // 8)))
+# Memory for one pass of tree growing and partitions that examples are dealt over.  Both
+# shape the random draws, so they are fixed: a seed then gives the same trees anywhere.
+HISTOGRAM_MB = 256
+PARTITIONS = 32
 
 
 def forest(seed: int = 42, num_trees: int = 30, max_depth: int = 30, max_bins: int = 32,
-           label_col: str = "label", histogram_mb: int = 256) -> RandomForestRegressor:
+           label_col: str = "label", histogram_mb: int = HISTOGRAM_MB) -> RandomForestRegressor:
     """30 trees of depth at most 30, 32 bins, variance impurity, a third of the features per split."""
     return RandomForestRegressor(
         featuresCol="features", labelCol=label_col, predictionCol="prediction",
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, impurity="variance",
         featureSubsetStrategy="onethird", bootstrap=True, subsamplingRate=1.0, seed=seed,
-        # A per-pass histogram budget sized to the heap and cached node ids: fewer
-        # passes over the data for deep trees, with the same trees.
         maxMemoryInMB=histogram_mb, cacheNodeIds=True)
 
 
 def fit_predict_forest(train: DataFrame, test: DataFrame, seed: int = 42, keep=("seq",),
                        num_features: int = NUM_FEATURES, **params) -> DataFrame:
-    """Fit on ``train`` (buckets, label) and predict ``test`` (buckets): ``keep`` + prediction."""
-    params.setdefault("histogram_mb", histogram_budget_mb(train.sparkSession))
-    model = forest(seed, **params).fit(ml_vectors(train, num_features))
+    """Fit on ``train`` (seq, buckets, label) and predict ``test`` (buckets): ``keep`` + prediction."""
+    placed = train.repartition(PARTITIONS, "seq").sortWithinPartitions("seq")
+    model = forest(seed, **params).fit(ml_vectors(placed, num_features))
     return model.transform(ml_vectors(test, num_features)).select(*keep, "prediction")

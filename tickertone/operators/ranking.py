@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.config import DEFAULT_BUDGETS, FAMILIES
+from tickertone.functions.text import label_thousandths
 from tickertone.session import cut_lineage
 
 _EXACT = "decimal(38,0)"
@@ -24,7 +25,7 @@ _EXACT = "decimal(38,0)"
 
 def label_milli(label: Column) -> Column:
     """Label in thousandths as an exact integer."""
-    return F.round(label * 1000).cast("bigint")
+    return label_thousandths(label)
 
 
 def family_terms(df: DataFrame, families=FAMILIES, distinct: bool = True,

@@ -17,10 +17,10 @@ from tickertone.operators.lexical import bag_of_words
 
 # Whole-fragment patterns of a stored annotator reply.
 REPLY_SPLIT = r'",\s*"'
-SYNSET_FRAGMENT = r"""^bnsynset: http://[^\s"',]+/rdf/([A-Za-z0-9]+)$"""
-FRAMES_FRAGMENT = r"(?s)^frames: \[(.*)\]$"
+SYNSET_FRAGMENT = r"""^bnsynset: http://[^\s"',]+/rdf/([A-Za-z0-9]+)\z"""
+FRAMES_FRAGMENT = r"(?s)^frames: \[(.*)\]\z"
 FRAME_PIECE_SPLIT = r",\s*"
-FRAME_PIECE = r"""^u'http://[^\s"',]+/frame/([A-Za-z0-9_]+)'$"""
+FRAME_PIECE = r"""^u'http://[^\s"',]+/frame/([A-Za-z0-9_]+)'\z"""
 
 
 def sense_table(sense_lexicon: DataFrame) -> DataFrame:

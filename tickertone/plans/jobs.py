@@ -429,11 +429,12 @@ def score_headline_test(spark: SparkSession, data_dir: str, output: str | None =
                output or _export_dir(spark, "headlines"), clip=clip, with_cashtag=False)
 
 
-def export_labelled_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the labelled headlines as CSV and return the rows read back."""
+def export_labelled_csv(spark: SparkSession, data_dir: str, output: str | None = None,
+                        single_file: bool = False) -> DataFrame:
+    """Write the labelled headlines as CSV, in one file on request, and return the rows read back."""
     from tickertone.sources.export import export_labelled_csv as write, read_labelled_csv
-    target = output or f"{table_root(spark)}/exports/headline_train_csv/{run_stamp()}"
-    write(load_headlines_labelled(spark, data_dir), target)
+    target = output or f"{table_root(spark)}/exports/{run_stamp()}/headline_train_csv"
+    write(load_headlines_labelled(spark, data_dir), target, single_file)
     return read_labelled_csv(spark, target)
 
 

@@ -7,6 +7,8 @@ Spark job per step; the forest and kernel learners are fitted per fold.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -200,9 +202,13 @@ def compare_learners(prepared: DataFrame, learners=LEARNERS, k: int = 10, combin
         out = results[0]
         for r in results[1:]:
             out = out.unionByName(r)
-        return out
-    finally:
         vectors.unpersist()
+        return out
+    except Exception:
+        # The session may be what failed; releasing the cache must not hide that.
+        with suppress(Exception):
+            vectors.unpersist()
+        raise
 
 
 def feature_ablation(prepared: DataFrame, learner: str = "linear", k: int = 10) -> DataFrame:

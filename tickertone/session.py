@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,13 +60,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file in one create-and-close, so it appears whole or not at all."""
+    """Write a small file under a passing name and rename it, so it appears whole or not at all."""
     fs, jpath = _jvm_fs(spark, path)
-    stream = fs.create(jpath, False)
+    passing = jpath.suffix(f".{uuid.uuid4().hex}.tmp")
+    stream = fs.create(passing, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if not fs.rename(passing, jpath):
+        raise FileExistsError(path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _jvm_fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
@@ -126,5 +135,4 @@ def spread(df: DataFrame) -> DataFrame:
 def run_stamp() -> str:
     """A fresh, sortable folder name for one run's output."""
     import time
-    import uuid
     return f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -157,12 +157,12 @@ def load_rejects(raw: DataFrame, corpus: str, repeats_possible: bool) -> DataFra
 def label_stats(loaded: DataFrame, corpus: str) -> DataFrame:
     """Row count, label sum and label mean of a loaded labelled corpus.
 
-    Labels carry at most three decimals, so they are summed as decimals.
+    Labels carry at most three decimals, so they are summed exactly in thousandths.
     """
-    exact = F.col("sentiment_score").cast("decimal(20,3)")
+    exact = tx.label_thousandths(F.col("sentiment_score"))
     return loaded.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(exact).cast("double").alias("label_sum"),
+        (F.sum(exact) / 1000).alias("label_sum"),
     ).select(
         F.lit(corpus).alias("corpus"), "rows", F.coalesce("label_sum", F.lit(0.0)).alias("label_sum"),
         (F.col("label_sum") / F.col("rows")).alias("label_mean"),

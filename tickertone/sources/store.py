@@ -6,7 +6,7 @@ Layout under a table's location::
     _commits/<version>.json  written after the build's data is complete
 
 A build writes a fresh ``data-<version>`` folder and only then creates its
-commit file in one create-and-close.  Readers take the newest commit whose
+commit file, which appears whole or not at all.  Readers take the newest commit whose
 input fingerprint matches, so an interrupted build (data without a commit) is
 never read, a restarted build starts over in a new folder, and a rebuild on
 request replaces the served copy in one step: readers see the old complete
@@ -31,7 +31,10 @@ def latest_commit(spark: SparkSession, location: str, fingerprint: str) -> dict
     for name in reversed(list_names(spark, f"{location}/_commits")):
         if not name.endswith(".json"):
             continue
-        manifest = json.loads(read_small_file(spark, f"{location}/_commits/{name}"))
+        try:
+            manifest = json.loads(read_small_file(spark, f"{location}/_commits/{name}"))
+        except json.JSONDecodeError:
+            continue  # cut short by a stop; the build it stood for counts as unfinished
         if manifest.get("fingerprint") == fingerprint:
             return manifest
     return None
