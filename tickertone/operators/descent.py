@@ -103,11 +103,11 @@ def _gradient_fn(weights_bc, active_bc, n_features: int):
                     grad[li] += np.bincount(flat, weights=vals * resid[rows],
                                             minlength=n_groups * n_features).reshape(n_groups, n_features)
         found = np.argwhere(active & seen)
-        yield _gradient_batch(found, [grad[li, gi] for li, gi in found])
+        yield gradient_batch(found, [grad[li, gi] for li, gi in found])
     return partial
 
 
-def _gradient_batch(models: np.ndarray, grads: list[np.ndarray]) -> pa.RecordBatch:
+def gradient_batch(models: np.ndarray, grads: list[np.ndarray]) -> pa.RecordBatch:
     models = np.asarray(models, np.int32).reshape(-1, 2)
     return pa.RecordBatch.from_arrays(
         [pa.array(models[:, 0]), pa.array(models[:, 1]), pa.array([g.tobytes() for g in grads], pa.binary())],
@@ -122,7 +122,7 @@ def _sum_gradients(batches):
             part = np.frombuffer(g, np.float64)
             totals[li, gi] = totals[li, gi] + part if (li, gi) in totals else part
     if totals:
-        yield _gradient_batch(list(totals), list(totals.values()))
+        yield gradient_batch(list(totals), list(totals.values()))
 
 
 def prepare_examples(examples: DataFrame, scale: bool) -> DataFrame:
@@ -132,6 +132,76 @@ def prepare_examples(examples: DataFrame, scale: bool) -> DataFrame:
                            F.col("indices").cast("array<int>"), values.alias("values"))
 
 
+def descend(learners: list[Descent], n_rows: np.ndarray, width: int, gradients) -> Fitted:
+    """Advance every learner on every group until it settles.
+
+    ``n_rows`` counts each group's examples.  ``gradients(weights, active)`` returns the
+    gradient sums of the active models, keyed by (learner, group); a missing one is zero.
+    """
+    w = np.zeros((len(learners), len(n_rows), width))
+    steps = np.zeros((len(learners), len(n_rows)), dtype=np.int64)
+    active = np.tile(n_rows > 0, (len(learners), 1))
+    for t in range(1, max(lr.iterations for lr in learners) + 1):
+        for li, lr in enumerate(learners):
+            if t > lr.iterations:
+                active[li] = False
+        if not active.any():
+            break
+        grads = gradients(w, active)
+        for li, lr in enumerate(learners):
+            eta = lr.step / np.sqrt(t)
+            for gi in np.nonzero(active[li])[0]:
+                g = grads.get((li, gi), np.zeros(width)) / n_rows[gi]
+                old = w[li, gi].copy()
+                if lr.kind == "l1":
+                    moved = old - eta * g
+                    shrink = eta * lr.penalty
+                    new = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0.0)
+                else:
+                    new = (1.0 - eta * lr.penalty) * old - eta * g
+                if not np.all(np.isfinite(new)):
+                    raise FloatingPointError(
+                        f"{lr.name}: non-finite weight at step {t}; scale examples to unit length")
+                w[li, gi] = new
+                steps[li, gi] = t
+                if t >= 2 and np.linalg.norm(new - old) < lr.tol * max(np.linalg.norm(new), 1.0):
+                    active[li, gi] = False
+    return Fitted(list(learners), w, steps)
+
+
+def shared_scaling(learners: list[Descent]) -> bool:
+    """Whether the learners want unit-length examples; they must agree."""
+    scale = {lr.unit_length for lr in learners}
+    if len(scale) != 1:
+        raise ValueError("learners fitted together must share unit_length")
+    return scale.pop()
+
+
+# Partial sums of a model that the Spark driver adds up itself; more go through another stage.
+DIRECT_SUMS = 32
+# Multiplications that one task should have per step, so that small tables don't pay for many tasks.
+TASK_WORK = 4_000_000
+
+
+def sized_for_steps(data: DataFrame, work: int) -> DataFrame:
+    """Stored examples in as many partitions as ``work`` (multiplications in a step) is worth, never more than now."""
+    return data.coalesce(1 + work // TASK_WORK)
+
+
+def summed_gradients(data: DataFrame, n_parts: int, partial, n_models: int) -> dict[tuple[int, int], np.ndarray]:
+    """Run ``partial`` over the stored examples and add up what its tasks return for each model."""
+    schema = "learner int, grp int, g binary"
+    found = data.mapInArrow(partial, schema)
+    if n_parts > DIRECT_SUMS:
+        # One task adds up a handful of models.
+        found = found.repartition(1 + n_models // 8, "learner", "grp").mapInArrow(_sum_gradients, schema)
+    totals: dict[tuple[int, int], np.ndarray] = {}
+    for row in found.collect():
+        key, part = (row["learner"], row["grp"]), np.frombuffer(row["g"], np.float64)
+        totals[key] = totals[key] + part if key in totals else part
+    return totals
+
+
 def fit_descent(examples: DataFrame, learners: list[Descent], n_groups: int,
                 num_features: int = NUM_FEATURES) -> Fitted:
     """Fit every learner on every group of ``examples`` (group, label, indices, values).
@@ -139,61 +209,28 @@ def fit_descent(examples: DataFrame, learners: list[Descent], n_groups: int,
     All learners must share the ``unit_length`` setting.  Raises on any
     non-finite weight.
     """
-    scale = {lr.unit_length for lr in learners}
-    if len(scale) != 1:
-        raise ValueError("learners fitted together must share unit_length")
     spark = examples.sparkSession
-    prepared = prepare_examples(examples, scale.pop())
-    counts = {r["group"]: r["n"] for r in prepared.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
+    prepared = prepare_examples(examples, shared_scaling(learners))
+    sizes = prepared.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("indices")).alias("work")).collect()
+    counts = {r["group"]: r["n"] for r in sizes}
     # The packed blocks are written to the shared checkpoint folder: every
     # step then plans against a bare scan and a lost executor's blocks are
     # re-read, not recomputed.
     data = cut_lineage(prepared.mapInArrow(
         _pack_fn(), "grp binary, label binary, lengths binary, cols binary, vals binary"))
-    try:
-        n_rows = np.array([counts.get(g, 0) for g in range(n_groups)], dtype=np.float64)
-        n_learners = len(learners)
-        w = np.zeros((n_learners, n_groups, num_features))
-        steps = np.zeros((n_learners, n_groups), dtype=np.int64)
-        active = np.tile(n_rows > 0, (n_learners, 1))
-        max_iter = max(lr.iterations for lr in learners)
-        for t in range(1, max_iter + 1):
-            for li, lr in enumerate(learners):
-                if t > lr.iterations:
-                    active[li] = False
-            if not active.any():
-                break
-            w_bc = spark.sparkContext.broadcast(w)
-            a_bc = spark.sparkContext.broadcast(active.copy())
-            schema = "learner int, grp int, g binary"
-            partial = data.mapInArrow(_gradient_fn(w_bc, a_bc, num_features), schema)
-            # One task adds up a handful of models.
-            adders = 1 + int(active.sum()) // 8
-            summed = partial.repartition(adders, "learner", "grp").mapInArrow(_sum_gradients, schema).collect()
-            w_bc.unpersist()
-            a_bc.unpersist()
-            grads = {(r["learner"], r["grp"]): np.frombuffer(r["g"], np.float64) for r in summed}
-            for li, lr in enumerate(learners):
-                eta = lr.step / np.sqrt(t)
-                for gi in np.nonzero(active[li])[0]:
-                    g = grads.get((li, gi), np.zeros(num_features)) / n_rows[gi]
-                    old = w[li, gi].copy()
-                    if lr.kind == "l1":
-                        moved = old - eta * g
-                        shrink = eta * lr.penalty
-                        new = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0.0)
-                    else:
-                        new = (1.0 - eta * lr.penalty) * old - eta * g
-                    if not np.all(np.isfinite(new)):
-                        raise FloatingPointError(
-                            f"{lr.name}: non-finite weight at step {t}; scale examples to unit length")
-                    w[li, gi] = new
-                    steps[li, gi] = t
-                    if t >= 2 and np.linalg.norm(new - old) < lr.tol * max(np.linalg.norm(new), 1.0):
-                        active[li, gi] = False
-        return Fitted(list(learners), w, steps)
-    finally:
-        data.unpersist()
+    data = sized_for_steps(data, len(learners) * sum(r["work"] for r in sizes))
+    n_parts = data.rdd.getNumPartitions()
+
+    def gradients(w: np.ndarray, active: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
+        w_bc = spark.sparkContext.broadcast(w)
+        a_bc = spark.sparkContext.broadcast(active.copy())
+        found = summed_gradients(data, n_parts, _gradient_fn(w_bc, a_bc, num_features), int(active.sum()))
+        w_bc.unpersist()
+        a_bc.unpersist()
+        return found
+
+    n_rows = np.array([counts.get(g, 0) for g in range(n_groups)], dtype=np.float64)
+    return descend(learners, n_rows, num_features, gradients)
 
 
 def weights_table(spark, fitted: Fitted, learner: int = 0, group: int = 0) -> DataFrame:

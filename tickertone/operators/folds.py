@@ -41,6 +41,25 @@ def folded(df: DataFrame, k: int = 10, key: str = "seq") -> DataFrame:
     return contiguous_folds(row_index(df, key), k)
 
 
+def with_folds(df: DataFrame, k: int = 10, key: str = "seq") -> DataFrame:
+    """Add ``fold`` as ``contiguous_folds`` numbers them, without moving the rows themselves.
+
+    Folds are blocks of the key's order, so only the keys are numbered; the k keys at
+    which a new block starts then tell every row's fold.
+    """
+    keys = row_index(df.select(key), key)
+    n_rows = keys.count()
+    if not 2 <= k <= n_rows:
+        raise ValueError(f"need 2 <= k <= N, got k={k}, N={n_rows}")
+    size = n_rows // k
+    marks = [r[key] for r in keys.where((F.col("idx") % size == 0) & F.col("idx").between(size, k * size))
+             .orderBy("idx").select(key).collect()]
+    fold = F.lit(0)
+    for number, mark in enumerate(marks, 1):
+        fold = F.when(F.col(key) >= mark, F.lit(number if number < k else -1)).otherwise(fold)
+    return df.withColumn("fold", fold.cast("int"))
+
+
 def fold_totals(folded_df: DataFrame, k: int, label_col: str = "sentiment_score") -> list[tuple[int, int]]:
     """(N, S in thousandths) of each fold's training rows, for folds 0..k-1."""
     per_fold = {r["fold"]: (r["n"], r["s"] or 0) for r in folded_df.groupBy("fold").agg(

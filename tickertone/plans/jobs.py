@@ -331,7 +331,7 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickertone.plans.modeling import examples
-    return examples(prepare_microblog_training_text(spark, data_dir)).rows
+    return examples(prepare_microblog_training_text(spark, data_dir)).rows.drop("buckets")
 
 
 # ---------------------------------------------------------------- folds
@@ -349,8 +349,8 @@ def contiguous_folds(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def fold_term_scores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     from tickertone.operators.folds import fold_term_scores as scores
-    from tickertone.operators.folds import folded
-    f = folded(prepare_microblog_training_text(spark, data_dir), k)
+    from tickertone.operators.folds import with_folds
+    f = with_folds(prepare_microblog_training_text(spark, data_dir), k)
     return scores(f, k).drop("numerator")
 
 
@@ -396,37 +396,39 @@ def lasso_regression(spark: SparkSession, data_dir: str, unit_length: bool = Tru
     return weights_of(spark, prepare_microblog_training_text(spark, data_dir), LASSO, unit_length)
 
 
-def fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear learner fitted on the labelled microblogs, predicting the unlabelled ones."""
+def fit_predict(spark: SparkSession, data_dir: str, learner: str = "linear") -> DataFrame:
+    """A learner fitted on the labelled microblogs, predicting the unlabelled ones."""
     from tickertone.plans.modeling import fit_predict as run
-    return run(prepare_microblog_training_text(spark, data_dir), prepare_microblog_test_text(spark, data_dir))
+    return run(prepare_microblog_training_text(spark, data_dir), prepare_microblog_test_text(spark, data_dir), learner)
 
 
 def _export_dir(spark: SparkSession, name: str) -> str:
     return f"{table_root(spark)}/exports/{name}/{run_stamp()}"
 
 
-def score_unlabelled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Whole-message microblogs scored by the linear learner, exported as JSON records."""
+def score_unlabelled(spark: SparkSession, data_dir: str, output: str | None = None,
+                     learner: str = "linear") -> DataFrame:
+    """Whole-message microblogs scored by a learner, exported as JSON records."""
     from tickertone.plans.modeling import score_unlabelled as run
     return run(prepare_microblog_training_text(spark, data_dir), prepare_microblog_test_text(spark, data_dir),
-               output or _export_dir(spark, "microblogs_text"))
+               output or _export_dir(spark, "microblogs_text"), learner)
 
 
 def score_microblog_test(spark: SparkSession, data_dir: str, output: str | None = None,
-                         clip: bool = False) -> DataFrame:
-    """Span-mode microblogs scored per cashtag by the linear learner, exported as JSON records."""
+                         clip: bool = False, learner: str = "linear") -> DataFrame:
+    """Span-mode microblogs scored per cashtag by a learner, exported as JSON records."""
     from tickertone.plans.modeling import score_unlabelled as run
     return run(prepare_microblog_training_spans(spark, data_dir), prepare_microblog_test_spans(spark, data_dir),
-               output or _export_dir(spark, "microblogs_spans"), clip=clip)
+               output or _export_dir(spark, "microblogs_spans"), learner, clip)
 
 
 def score_headline_test(spark: SparkSession, data_dir: str, output: str | None = None,
-                        clip: bool = False) -> DataFrame:
-    """Headlines scored by the linear learner, exported as JSON records."""
+                        clip: bool = False, learner: str = "linear") -> DataFrame:
+    """Headlines scored by a learner, exported as JSON records."""
+    from tickertone.operators.kernel import HEADLINE
     from tickertone.plans.modeling import score_unlabelled as run
     return run(prepare_headline_training(spark, data_dir), prepare_headline_test(spark, data_dir),
-               output or _export_dir(spark, "headlines"), clip=clip, with_cashtag=False)
+               output or _export_dir(spark, "headlines"), learner, clip, with_cashtag=False, kernel=HEADLINE)
 
 
 def export_labelled_csv(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -441,9 +443,9 @@ def export_labelled_csv(spark: SparkSession, data_dir: str, output: str | None =
 # ---------------------------------------------------------------- validation
 
 
-def cross_validate(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, k: int = 10, learner: str = "linear") -> DataFrame:
     from tickertone.plans.validation import cross_validate as run
-    return run(prepare_microblog_training_text(spark, data_dir), k=k)
+    return run(prepare_microblog_training_text(spark, data_dir), learner, k)
 
 
 def cross_validate_distinct(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -522,7 +524,7 @@ def experiment_suite(spark: SparkSession, data_dir: str,
     ]
     out = None
     for name, rows, preset in corpora:
-        part = run(rows, learners, svr_preset=preset).select(F.lit(name).alias("corpus"), "*")
+        part = run(rows, learners, kernel=preset).select(F.lit(name).alias("corpus"), "*")
         out = part if out is None else out.unionByName(part)
     return out
 

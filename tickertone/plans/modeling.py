@@ -17,8 +17,13 @@ from tickertone.config import DEFAULT_BUDGETS, FAMILIES, NUM_FEATURES
 from tickertone.operators import descent
 from tickertone.operators.features import (
     add_buckets, add_term_counts, select_terms, tfidf_fitted_on_self)
+from tickertone.operators.forest import fit_predict_forest
+from tickertone.operators.kernel import MICROBLOG, fit_kernel, predict_kernel
 from tickertone.sources.export import write_predictions_json
 
+DESCENT_LEARNERS = {lr.name: lr for lr in (descent.LINEAR, descent.RIDGE, descent.LASSO)}
+LEARNERS = (*DESCENT_LEARNERS, "forest", "svr")
+
 
 @dataclass
 class Vectorised:
@@ -36,10 +41,11 @@ def vectorise(df: DataFrame, selected: DataFrame, families=FAMILIES,
 
 
 def examples(df: DataFrame, budgets: dict | None = None, num_features: int = NUM_FEATURES) -> Vectorised:
-    """Selected terms of a labelled table and its vectors (seq, label, indices, values)."""
+    """Selected terms of a labelled table and its vectors (seq, label, indices, values, buckets)."""
     selected = select_terms(df, budgets or DEFAULT_BUDGETS)
     rows = vectorise(df, selected, num_features=num_features)
-    return Vectorised(rows.select("seq", F.col("sentiment_score").alias("label"), "indices", "values"), selected)
+    return Vectorised(rows.select("seq", F.col("sentiment_score").alias("label"), "indices", "values",
+                                  "buckets"), selected)
 
 
 def fit_linear(train: DataFrame, learner: descent.Descent = descent.LINEAR,
@@ -48,22 +54,35 @@ def fit_linear(train: DataFrame, learner: descent.Descent = descent.LINEAR,
     return descent.fit_descent(train.withColumn("group", F.lit(0)), [learner], 1, num_features)
 
 
-def fit_predict(train: DataFrame, test: DataFrame, learner: descent.Descent = descent.LINEAR,
-                budgets: dict | None = None, num_features: int = NUM_FEATURES,
-                keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+def fit_and_predict_vectors(learner: str, train: DataFrame, test: DataFrame, keep: tuple[str, ...] = ("seq",),
+                            kernel: dict = MICROBLOG, seed: int = 42) -> DataFrame:
+    """Fit one of ``LEARNERS`` on vectors and predict others: ``keep`` columns and ``prediction``.
+
+    Both tables have ``seq``, ``indices``, ``values`` and ``buckets``; ``train`` has ``label``, too.
+    ``kernel`` holds the settings of kernel regression, ``seed`` is the forest's.
+    """
+    if learner == "forest":
+        return fit_predict_forest(train, test, seed, keep)
+    if learner == "svr":
+        return predict_kernel(test, fit_kernel(train, **kernel), keep)
+    if learner not in DESCENT_LEARNERS:
+        raise ValueError(f"learner must be one of {LEARNERS}, not {learner!r}")
+    spec = DESCENT_LEARNERS[learner]
+    return descent.predict(test, fit_linear(train, spec), keep=list(keep), scale=spec.unit_length)
+
+
+def fit_predict(train: DataFrame, test: DataFrame, learner: str = "linear", budgets: dict | None = None,
+                keep: tuple[str, ...] = ("seq",), kernel: dict = MICROBLOG) -> DataFrame:
     """Fit on a prepared labelled table, predict a prepared table (``keep`` columns + prediction)."""
-    ex = examples(train, budgets, num_features)
-    fitted = fit_linear(ex.rows, learner, num_features)
-    test_vec = vectorise(test, ex.selected, num_features=num_features)
-    return descent.predict(test_vec, fitted, keep=list(keep), scale=learner.unit_length)
+    ex = examples(train, budgets)
+    return fit_and_predict_vectors(learner, ex.rows, vectorise(test, ex.selected), keep, kernel)
 
 
-def score_unlabelled(train: DataFrame, test: DataFrame, output: str,
-                     learner: descent.Descent = descent.LINEAR, clip: bool = False,
-                     with_cashtag: bool = True, budgets: dict | None = None) -> DataFrame:
+def score_unlabelled(train: DataFrame, test: DataFrame, output: str, learner: str = "linear", clip: bool = False,
+                     with_cashtag: bool = True, budgets: dict | None = None, kernel: dict = MICROBLOG) -> DataFrame:
     """Predict every test row, export id and score as JSON records, return the scored rows."""
     keep = ("seq", "id", "cashtag") if with_cashtag else ("seq", "id")
-    scored = fit_predict(train, test, learner, budgets, keep=keep)
+    scored = fit_predict(train, test, learner, budgets, keep, kernel)
     value = F.col("prediction")
     if clip:
         value = F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0))

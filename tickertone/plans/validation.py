@@ -1,21 +1,23 @@
 """Cross-validation, feature ablation and learner comparison.
 
-All folds are vectorised in one pass (see ``operators.folds``).  Descent
-learners advance every fold, family combination and learner in the same
-Spark job per step; the forest and kernel learners are fitted per fold.
+Descent learners share one stored copy of the rows for all folds and family combinations
+(see ``operators.foldfit``); the forest and kernel learners are fitted fold by fold.
 """
 
 from __future__ import annotations
 
-from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.config import DEFAULT_BUDGETS, FAMILIES, NUM_FEATURES
-from tickertone.operators import descent
-from tickertone.operators.evaluation import fold_scores
-from tickertone.operators.folds import fold_selection, fold_vectors, folded
+from tickertone.operators.evaluation import cosine_aggregates, fold_scores, weighted_columns
+from tickertone.operators.foldfit import fold_predictions
+from tickertone.operators.folds import fold_selection, fold_vectors, with_folds
+from tickertone.operators.kernel import MICROBLOG
+from tickertone.plans.modeling import DESCENT_LEARNERS, LEARNERS, fit_and_predict_vectors
+from tickertone.session import cut_lineage
 
 LEXICAL = ("lemmas", "bigrams", "trigrams")
 
@@ -47,168 +49,63 @@ def feature_combinations() -> list[dict]:
 def fold_examples(prepared: DataFrame, k: int = 10, budgets: dict | None = None,
                   num_features: int = NUM_FEATURES) -> DataFrame:
     """vfold, part, seq, label, indices, values for every fold of a prepared labelled table."""
-    f = folded(prepared, k)
+    f = with_folds(prepared, k)
     selected = fold_selection(f, k, budgets)
     return fold_vectors(f, selected, k, FAMILIES, num_features)
 
 
-def _score_predictions(vectors: DataFrame, predictions: DataFrame, k: int) -> DataFrame:
-    gold = vectors.where(F.col("part") == "test").select(
-        F.col("vfold").alias("fold"), "seq", F.col("label").alias("gold"))
-    aligned = gold.join(predictions.select(F.col("vfold").alias("fold"), "seq",
-                                           F.col("prediction").alias("predicted")),
-                        ["fold", "seq"], "left")
-    return fold_scores(aligned, k)
+def held_out_predictions(prepared: DataFrame, learners: tuple[str, ...], k: int = 10, combinations: tuple[int, ...] = (0,),
+                     budgets: dict | None = None, kernel: dict = MICROBLOG) -> DataFrame:
+    """learner, combination, fold, gold, predicted for every test row of every fold.
 
-
-def cross_validate_descent(vectors: DataFrame, learners: list[descent.Descent], k: int,
-                           num_features: int = NUM_FEATURES) -> dict[str, DataFrame]:
-    """Per learner: fold, test_rows, score (fold -1 is the mean) from fold vectors."""
-    train = vectors.where(F.col("part") == "train").withColumnRenamed("vfold", "group")
-    fitted = descent.fit_descent(train, learners, k, num_features)
-    test = vectors.where(F.col("part") == "test")
-    out = {}
-    for li, learner in enumerate(learners):
-        preds = descent.predict(test, fitted, li, group_col="vfold", keep=["vfold", "seq"],
-                                scale=learner.unit_length)
-        out[learner.name] = _score_predictions(vectors, preds, k)
-    return out
-
-
-def cross_validate(prepared: DataFrame, learner: descent.Descent = descent.LINEAR, k: int = 10,
-                   budgets: dict | None = None) -> DataFrame:
-    """Ten-fold cross-validated weighted cosine of a descent learner."""
-    vectors = fold_examples(prepared, k, budgets).persist()
-    try:
-        result = cross_validate_descent(vectors, [learner], k)[learner.name]
-        return _materialise(result)
-    finally:
-        vectors.unpersist()
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """A small result computed now, so cached inputs can be released."""
-    spark = df.sparkSession
-    return spark.createDataFrame(df.collect(), df.schema)
+    Terms are ranked once per fold; a combination only switches families off.
+    """
+    rows = with_folds(prepared, k)
+    selected = cut_lineage(fold_selection(rows, k, budgets))
+    families = {c: [f for f, budget in combination_budgets(c, budgets).items() if budget > 0] for c in combinations}
+    found = []
+    linear = [DESCENT_LEARNERS[name] for name in learners if name in DESCENT_LEARNERS]
+    if linear:
+        names = F.array(*[F.lit(lr.name) for lr in linear])
+        numbers = F.array(*map(F.lit, combinations))
+        found.append(fold_predictions(rows, selected, linear, k, [set(families[c]) for c in combinations]).select(
+            F.element_at(names, F.col("learner") + 1).alias("learner"),
+            F.element_at(numbers, F.floor(F.col("model") / k).cast("int") + 1).alias("combination"),
+            "fold", "gold", "predicted"))
+    others = [name for name in learners if name not in DESCENT_LEARNERS]
+    for c in combinations if others else ():
+        vectors = cut_lineage(fold_vectors(rows, selected.where(F.col("family").isin(families[c])), k, keep_buckets=True))
+        for fold in range(k):
+            train, test = (vectors.where((F.col("vfold") == fold) & (F.col("part") == part)) for part in ("train", "test"))
+            for name in others:
+                found.append(cut_lineage(fit_and_predict_vectors(name, train, test, ("label",), kernel).select(
+                    F.lit(name).alias("learner"), F.lit(c).alias("combination"), F.lit(fold).alias("fold"),
+                    F.col("label").alias("gold"), F.col("prediction").alias("predicted"))))
+    return reduce(DataFrame.unionByName, found)
+
+
+def cross_validate(prepared: DataFrame, learner: str = "linear", k: int = 10, budgets: dict | None = None,
+                   kernel: dict = MICROBLOG) -> DataFrame:
+    """Cross-validated weighted cosine of one of ``LEARNERS``: fold, test_rows, score (fold -1 is the mean)."""
+    return fold_scores(held_out_predictions(prepared, (learner,), k, budgets=budgets, kernel=kernel), k)
 
 
 def constant_baseline(loaded: DataFrame, k: int = 10) -> DataFrame:
     """Cross-validated weighted cosine of predicting +1 for every test row (one row: score)."""
-    f = folded(loaded.select("seq", "sentiment_score"), k)
+    f = with_folds(loaded.select("seq", "sentiment_score"), k)
     aligned = f.where(F.col("fold") >= 0).select(
         "fold", F.col("sentiment_score").alias("gold"), F.lit(1.0).alias("predicted"))
     return fold_scores(aligned, k).where(F.col("fold") == -1).select("score")
 
 
-def _ablation_vectors(prepared: DataFrame, k: int, combinations: list[int],
-                      num_features: int = NUM_FEATURES, with_buckets: bool = False) -> DataFrame:
-    """Fold vectors of every combination, with ``group`` = combination * k + fold.
-
-    Families are ranked once per fold; a combination only switches families
-    off, so its selection is a filter of the full selection.
-    """
-    from tickertone.operators.folds import fold_term_scores
-    from tickertone.operators.ranking import top_terms
-    f = folded(prepared, k).persist()
-    scores = fold_term_scores(f, k)
-    parts = []
-    for c in combinations:
-        budgets = combination_budgets(c)
-        selected = top_terms(scores, budgets, scope=("fold",))
-        vec = fold_vectors(f, selected, k, FAMILIES, num_features, keep_buckets=with_buckets)
-        parts.append(vec.withColumn("combination", F.lit(c)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.withColumn("group", (F.col("combination") * k + F.col("vfold")).cast("int"))
-
-
-def _group_scores(vectors: DataFrame, predictions: DataFrame, k: int) -> DataFrame:
-    """combination, fold, test_rows, score from test-row predictions keyed by group and seq."""
-    gold = vectors.where(F.col("part") == "test").select("combination", "group", "vfold", "seq",
-                                                          F.col("label").alias("gold"))
-    aligned = gold.join(predictions.select("group", "seq", F.col("prediction").alias("predicted")),
-                        ["group", "seq"], "left")
-    per = []
-    for c in sorted(r["combination"] for r in gold.select("combination").distinct().collect()):
-        sub = aligned.where(F.col("combination") == c).withColumnRenamed("vfold", "fold")
-        per.append(fold_scores(sub, k).withColumn("combination", F.lit(c)))
-    out = per[0]
-    for p in per[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _descent_predictions(vectors: DataFrame, learners: list, n_groups: int) -> dict[str, DataFrame]:
-    train = vectors.where(F.col("part") == "train")
-    fitted = descent.fit_descent(train, learners, n_groups)
-    test = vectors.where(F.col("part") == "test")
-    return {lr.name: descent.predict(test, fitted, li, group_col="group", keep=["group", "seq"],
-                                     scale=lr.unit_length)
-            for li, lr in enumerate(learners)}
-
-
-def _per_group_predictions(vectors: DataFrame, groups: list[int], fit_one) -> DataFrame:
-    """Fit one model per group with ``fit_one(train, test)`` and union the predictions."""
-    out = None
-    for g in groups:
-        rows = vectors.where(F.col("group") == g)
-        pred = fit_one(rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test"))
-        pred = pred.withColumn("group", F.lit(g))
-        pred = _materialise(pred)
-        out = pred if out is None else out.unionByName(pred)
-    return out
-
-
-def forest_fit(seed: int = 42):
-    from tickertone.operators.forest import fit_predict_forest
-    return lambda train, test: fit_predict_forest(train, test, seed)
-
-
-def kernel_fit(preset: dict):
-    from tickertone.operators.kernel import fit_kernel, predict_kernel
-
-    def fit(train, test):
-        model = fit_kernel(train, **preset)
-        return predict_kernel(test, model)
-    return fit
-
-
-LEARNERS = ("linear", "ridge", "lasso", "forest", "svr")
-
-
-def compare_learners(prepared: DataFrame, learners=LEARNERS, k: int = 10, combinations=range(7),
-                     svr_preset: dict | None = None, seed: int = 42) -> DataFrame:
+def compare_learners(prepared: DataFrame, learners: tuple[str, ...] = LEARNERS, k: int = 10,
+                     combinations: tuple[int, ...] = tuple(range(7)), kernel: dict = MICROBLOG) -> DataFrame:
     """learner, combination, score: the mean fold score of every learner on every combination."""
-    from tickertone.operators.kernel import MICROBLOG
-    combos = list(combinations)
-    by_name = {"linear": descent.LINEAR, "ridge": descent.RIDGE, "lasso": descent.LASSO}
-    vectors = _ablation_vectors(prepared, k, combos, with_buckets="forest" in learners).persist()
-    try:
-        n_groups = max(combos) * k + k
-        groups = [c * k + f for c in combos for f in range(k)]
-        predictions: dict[str, DataFrame] = {}
-        linear = [by_name[n] for n in learners if n in by_name]
-        if linear:
-            predictions.update(_descent_predictions(vectors, linear, n_groups))
-        if "forest" in learners:
-            predictions["forest"] = _per_group_predictions(vectors, groups, forest_fit(seed))
-        if "svr" in learners:
-            predictions["svr"] = _per_group_predictions(vectors, groups, kernel_fit(svr_preset or MICROBLOG))
-        results = []
-        for name in learners:
-            scores = _group_scores(vectors, predictions[name], k).where(F.col("fold") == -1)
-            results.append(_materialise(scores.select(F.lit(name).alias("learner"), "combination", "score")))
-        out = results[0]
-        for r in results[1:]:
-            out = out.unionByName(r)
-        vectors.unpersist()
-        return out
-    except Exception:
-        # The session may be what failed; releasing the cache must not hide that.
-        with suppress(Exception):
-            vectors.unpersist()
-        raise
+    per_fold = (held_out_predictions(prepared, learners, k, combinations, kernel=kernel)
+                .groupBy("learner", "combination", "fold").agg(*cosine_aggregates())
+                .select("learner", "combination", *weighted_columns()))
+    return per_fold.groupBy("learner", "combination").agg(
+        F.when(F.count("score") == k, F.sum("score") / k).alias("score"))
 
 
 def feature_ablation(prepared: DataFrame, learner: str = "linear", k: int = 10) -> DataFrame:
