@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickertone.session import cut_lineage
+
 _MESSAGE = T.StructType([T.StructField("body", T.StringType())])
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -107,3 +110,27 @@ def json_scan(spark: SparkSession, path: str, layout: str, multi_line: bool = Fa
     """
     return (spark.read.schema(JSON_FIELDS[layout]).option("multiLine", multi_line)
             .option("primitivesAsString", False).json(path))
+
+
+def json_lines(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Read microblogs delivered as JSON, one object per line, in the columns of raw ``table``.
+
+    Lines are numbered from 0 over the whole delivery, its files taken in name order,
+    and that number becomes ``seq``.  Returns the readable rows, and the ``file`` and
+    ``line`` of those that hold no JSON object.
+    """
+    lines = cut_lineage(spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at")))
+    # One row for each piece that a file was read in.
+    pieces = lines.groupBy("file", "start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select("file", "start", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    fields = [T.StructField("sentiment score" if f.name == "sentiment_score" else f.name, f.dataType)
+              for f in SCHEMAS[table] if f.name != "seq"]
+    schema = T.StructType([*fields, T.StructField("_unreadable", T.StringType())])
+    parsed = (lines.join(pieces, ["file", "start"]).withColumn("seq", F.col("at") + F.col("shift"))
+              .withColumn("row", F.from_json("value", schema, {"columnNameOfCorruptRecord": "_unreadable"})))
+    readable = F.col("row").isNotNull() & F.col("row._unreadable").isNull()
+    names = [F.col(f"row.`{f.name}`").alias(f.name.replace(" ", "_")) for f in fields]
+    return parsed.where(readable).select("seq", *names), parsed.where(~readable).select("file", F.col("seq").alias("line"))
