@@ -70,3 +70,15 @@ def test_forest_does_not_depend_on_how_rows_arrive(spark):
     runs = [fit_predict_forest(df, rows, num_features=16, num_trees=3, max_depth=4).orderBy("seq").collect()
             for df in (rows.coalesce(1), rows.repartition(9))]
     assert runs[0] == runs[1]
+
+
+def test_stream_takes_side_tables_beyond_the_inline_limit(spark, sf0001, scratch, monkeypatch):
+    from tickertone.functions import lookup
+    from tickertone.plans import jobs
+    from tickertone.streaming import jobs as streams
+    monkeypatch.setattr(lookup.lookup_elements, "__defaults__", (*lookup.lookup_elements.__defaults__[:-1], 0))
+    stored = streams.stream_enrich_microblogs(spark, sf0001, f"{scratch}/joined").select("seq", "lemmas", "frames")
+    monkeypatch.undo()
+    wanted = jobs.prepare_microblog_training_text(spark, sf0001).select("seq", "lemmas", "frames")
+    assert stored.count() == wanted.count()
+    assert stored.exceptAll(wanted).isEmpty()
