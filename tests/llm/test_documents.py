@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tickertone.llm import contamination, language_model, mixture, quality, ring, simhash, stages
+from tickertone.llm import contamination, language_model, mixture, quality, ring, simhash, stages, vocabulary
 from tickertone.llm.components import connected_components
 from tickertone.llm.golay import nearby_codewords
 
@@ -186,9 +186,9 @@ def test_mixture_meets_targets(documents):
 
 def test_network_gradient_and_scores(spark, documents):
     tokens = np.arange(50) % 7
-    context = language_model.WindowNetwork.windows(tokens, np.array([20, 20, 50]))
-    assert context[:, 0].tolist() == [language_model.TOKENS] * 3 + [1, 2, 3]
-    network = language_model.WindowNetwork()
+    network = language_model.WindowNetwork(1024)
+    context = network.windows(tokens, np.array([20, 20, 50]))
+    assert context[:, 0].tolist() == [network.blank] * 3 + [1, 2, 3]
     before = network.log_probabilities(context, tokens).sum()
     for _ in range(30):
         network.train(context, tokens)
@@ -200,6 +200,28 @@ def test_network_gradient_and_scores(spark, documents):
     assert language_model.score_documents(documents.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("n_tokens", [7, 1024, 2100])
+def test_probabilities_of_all_tokens_add_up_to_one(n_tokens):
+    network = language_model.WindowNetwork(n_tokens)
+    context = np.tile(np.arange(6)[:, None], n_tokens)
+    for _ in range(2):
+        assert np.exp(network.log_probabilities(context, np.arange(n_tokens))).sum() == pytest.approx(1, abs=1e-4)
+        network.train(network.windows(np.arange(n_tokens), np.array([n_tokens])), np.arange(n_tokens))
+
+
+def test_words_never_share_ids_and_the_vocabulary_grows(spark):
+    def learned(n):  # made-up words, each less frequent than the one before
+        texts = [" ".join(f"w{i * 7919}" for i in range(1, n) if k % i == 0) for k in range(n)]
+        return vocabulary.learn_pieces(spark.createDataFrame([(f"the {t} the",) for t in texts] + [(None,)], "text string"))
+    (small, _), (large, total) = learned(200), learned(2000)
+    assert len(small) < len(large) and total > 4000 and large[0] == b"the "
+    ids = vocabulary.WordIds(large)
+    words = [b"the", b"th", b"t", b"he", "ü".encode(), *(b"w%d" % i for i in range(50_000))]
+    assert len({ids[w] for w in words}) == len(words) and len(ids[b"the"]) == 4
+    for text in (b"The  w1 ab\tabc", b"x" * 999, b""):
+        assert b"".join(large[i] for i in np.frombuffer(ids.encode(text), "<u4")).split() == text.lower().split()
+
+
 def test_stages_keep_columns_and_one_of_each_group(spark, documents):
     kept = stages.keep_one_of_each_group(spark, documents, "")
     assert kept.columns == documents.columns

@@ -1,9 +1,10 @@
 """Score documents by masked pseudo-likelihood with a small bidirectional network.
 
 The network sees the words on both sides of a position and predicts the word in the
-gap; a document's score is the sum of these conditional log-probabilities.  Words are
-hashed to token ids.  An id is predicted in two steps, first its class, then its place
-in the class, which keeps the output layers small.
+gap; a document's score is the sum of these conditional log-probabilities.  Frequent
+words are tokens, rare ones several (see ``vocabulary``).  A token is predicted in steps
+down a tree, first its class, then its class within that, down to its own place, so that
+the cost of a prediction grows only with the logarithm of the vocabulary.
 
 Training covers every document once.  Documents are dealt into groups of about equal
 size by a hash, each group trains a copy of the network in NumPy, and the copies are
@@ -12,123 +13,156 @@ averaged; this is done for the first half of every group and again for the secon
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.tables import written
+from tickertone.llm.vocabulary import learn_pieces, token_ids
 from tickertone.session import cut_lineage
 
-CLASSES = 32
-TOKENS = CLASSES * CLASSES
+# Branches of each class in the tree of tokens.
+BRANCHES = 32
 SIDE = 3
+SHIFTS = [*range(-SIDE, 0), *range(1, SIDE + 1)]
 WIDTH = 24
 BATCH = 8192
 STEP = 0.15
-GROUP_TOKENS = 4_000_000
+GROUP_WORDS = 4_000_000
 # Pieces into which the parameters are cut to be averaged by several tasks.
 PIECES = 8
-_SHAPES = {"words": (TOKENS + 1, WIDTH), "places": (2 * SIDE, WIDTH), "bias": (WIDTH,),
-           "classes": (WIDTH, CLASSES), "class_bias": (CLASSES,), "gates": (CLASSES, WIDTH),
-           "members": (WIDTH, CLASSES), "member_bias": (CLASSES, CLASSES)}
-_SIZE = sum(int(np.prod(s)) for s in _SHAPES.values())
-
-
-def token_ids_of(text: bytes | None) -> bytes:
-    """Hashed ids of a text's words as 16-bit integers."""
-    words = text.lower().split() if text else []
-    return (np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % TOKENS).astype("<u2").tobytes()
-
-
-def token_ids(text: Column) -> Column:
-    @F.arrow_udf("binary")
-    def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([token_ids_of(t.as_py()) for t in texts.cast(pa.binary())], pa.binary())
-
-    return hashed(text)
 
 
 class WindowNetwork:
-    """Predicts the token in a gap from ``SIDE`` tokens on either side."""
-
-    def __init__(self, values: np.ndarray | None = None) -> None:
-        if values is None:
-            values = np.random.default_rng(5).normal(0, 0.1, _SIZE).astype(np.float32)
+    """Predicts the token in a gap from ``SIDE`` tokens on either side; ids are below ``n_tokens``."""
+
+    def __init__(self, n_tokens: int, values: np.ndarray | None = None) -> None:
+        self.blank = n_tokens
+        # Tokens below a branch on each level, and the number of the level's first class.
+        self._spans, self._firsts, classes = [1], [], 0
+        while self._spans[0] * BRANCHES < n_tokens:
+            self._spans.insert(0, self._spans[0] * BRANCHES)
+        for span in self._spans:
+            self._firsts.append(classes)
+            classes += -(-n_tokens // (span * BRANCHES))
+        shapes = {"words": (n_tokens + 1, WIDTH), "places": (2 * SIDE, WIDTH), "bias": (WIDTH,),
+                  "members": (len(self._spans), WIDTH, BRANCHES), "classes": (classes, WIDTH + BRANCHES)}
+        size = sum(int(np.prod(s)) for s in shapes.values())
+        fresh = values is None
+        if fresh:
+            values = np.random.default_rng(5).normal(0, 0.1, size)
         self.values = values.astype(np.float32, copy=True)
-        self._part: dict[str, slice] = {}
+        squares = np.full(size, 1e-3, np.float32)
+        self._tables: dict[str, np.ndarray] = {}
+        self._squares: dict[str, np.ndarray] = {}
         at = 0
-        for name, shape in _SHAPES.items():
-            self._part[name] = slice(at, at + int(np.prod(shape)))
-            at = self._part[name].stop
-        self._squares = np.full(_SIZE, 1e-3, np.float32)
-
-    def __getitem__(self, name: str) -> np.ndarray:
-        return self.values[self._part[name]].reshape(_SHAPES[name])
-
-    @staticmethod
-    def windows(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        for name, shape in shapes.items():
+            part = slice(at, at + int(np.prod(shape)))
+            self._tables[name], self._squares[name] = self.values[part].reshape(shape), squares[part].reshape(shape)
+            at = part.stop
+        if fresh:
+            self._tables["words"][self.blank] = 0
+            for first, span in zip(self._firsts, self._spans):
+                last, used = divmod(-(-n_tokens // span) - 1, BRANCHES)
+                self._tables["classes"][first + last, WIDTH + used + 1:] = -30  # branches without tokens
+
+    def windows(self, tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Context ids of every position; places beyond a document's edge hold the blank id."""
         starts = np.r_[0, ends[:-1]]
         lengths = ends - starts
         first, last = np.repeat(starts, lengths), np.repeat(ends, lengths)
         here = np.arange(len(tokens))
         around = []
-        for shift in [*range(-SIDE, 0), *range(1, SIDE + 1)]:
+        for shift in SHIFTS:
             there = here + shift
             inside = (there >= first) & (there < last)
-            around.append(np.where(inside, tokens[np.clip(there, 0, len(tokens) - 1)], TOKENS))
+            around.append(np.where(inside, tokens[np.clip(there, 0, len(tokens) - 1)], self.blank))
         return np.stack(around)
 
-    def _forward(self, context: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-        total = np.tile(self["bias"], (context.shape[1], 1))
-        for ids, place in zip(context, self["places"]):
-            total += self["words"][ids] * (1 + place)
-        hidden = np.tanh(total)
-        gated = hidden * (1 + self["gates"][classes])
-        return (hidden, gated, _softmax(hidden @ self["classes"] + self["class_bias"]),
-                _softmax(gated @ self["members"] + self["member_bias"][classes]))
+    def examples(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        tokens = np.frombuffer(b"".join(texts), "<u4").astype(np.int64)
+        return self.windows(tokens, np.cumsum([len(t) // 4 for t in texts], dtype=np.int64)), tokens
+
+    def _hidden(self, context: np.ndarray) -> np.ndarray:
+        total = np.tile(self._tables["bias"], (context.shape[1], 1))
+        for ids, place in zip(context, self._tables["places"]):
+            total += self._tables["words"][ids] * (1 + place)
+        return np.tanh(total)
+
+    def _steps(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each level: the targets' classes and branches, the gated hidden values, the branches' probabilities."""
+        for first, span, members in zip(self._firsts, self._spans, self._tables["members"]):
+            classes, branches = np.divmod(targets // span, BRANCHES)
+            classes += first
+            of_class = self._tables["classes"][classes]
+            gated = hidden * (1 + of_class[:, :WIDTH])
+            yield classes, branches, gated, _softmax(gated @ members + of_class[:, WIDTH:])
 
     def log_probabilities(self, context: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Log-probability of each target given its context."""
-        out = np.empty(len(targets))
+        out = np.zeros(len(targets))
         for i in range(0, len(targets), BATCH):
-            classes, members = np.divmod(targets[i:i + BATCH], CLASSES)
-            *_, by_class, by_member = self._forward(context[:, i:i + BATCH], classes)
-            rows = np.arange(len(classes))
-            out[i:i + BATCH] = np.log(by_class[rows, classes] * by_member[rows, members] + 1e-30)
+            part = targets[i:i + BATCH]
+            for _, branches, _, likely in self._steps(self._hidden(context[:, i:i + BATCH]), part):
+                out[i:i + BATCH] += np.log(likely[np.arange(len(part)), branches] + 1e-30)
         return out
 
     def train(self, context: np.ndarray, targets: np.ndarray) -> None:
-        """One pass over the examples in steps of ``BATCH``, with per-parameter step sizes."""
+        """One pass over the windows of successive positions in steps of ``BATCH``, with per-parameter step sizes."""
         for i in range(0, len(targets), BATCH):
             self._step(context[:, i:i + BATCH], targets[i:i + BATCH])
 
     def _step(self, context: np.ndarray, targets: np.ndarray) -> None:
         n, rows = len(targets), np.arange(len(targets))
-        classes, members = np.divmod(targets, CLASSES)
-        hidden, gated, class_error, member_error = self._forward(context, classes)
-        class_error[rows, classes] -= 1
-        member_error[rows, members] -= 1
-        of_class = np.zeros((n, CLASSES), np.float32)
-        of_class[rows, classes] = 1
-        to_gated = member_error @ self["members"].T
-        back = class_error @ self["classes"].T + to_gated * (1 + self["gates"][classes])
+        hidden = self._hidden(context)
+        back, members, classes, of_class = np.zeros_like(hidden), [], [], []
+        for level, (found, branches, gated, error) in enumerate(self._steps(hidden, targets)):
+            error[rows, branches] -= 1
+            to_gated = error @ self._tables["members"][level].T
+            back += to_gated * (1 + self._tables["classes"][found, :WIDTH])
+            members.append(gated.T @ error)
+            classes.append(found)
+            of_class.append(np.concatenate([to_gated * hidden, error], axis=1))
         back *= 1 - hidden * hidden
-        places = np.stack([(back * self["words"][ids]).sum(axis=0) for ids in context])
-        pull = np.concatenate([back * (1 + place) for place in self["places"]])
-        flat = context.ravel()
-        words = np.stack([np.bincount(flat, pull[:, j], TOKENS + 1) for j in range(WIDTH)], axis=1)
-        words[TOKENS] = 0
-        slope = np.concatenate([g.ravel() for g in (
-            words, places, back.sum(axis=0), hidden.T @ class_error, class_error.sum(axis=0),
-            of_class.T @ (to_gated * hidden), gated.T @ member_error, of_class.T @ member_error)]) / n
+        # Each token is in the windows of its neighbours; what they ask of it is added up first.
+        around, places = np.full(n + 2 * SIDE, self.blank), np.zeros_like(self._tables["places"])
+        pull = np.zeros((n + 2 * SIDE, WIDTH), np.float32)
+        for i, (shift, ids) in enumerate(zip(SHIFTS, context)):
+            inside = ids != self.blank
+            at = slice(SIDE + shift, SIDE + shift + n)
+            around[at][inside] = ids[inside]
+            own = back * inside[:, None]
+            places[i] = np.einsum("ij,ij->j", own, self._tables["words"][ids])
+            pull[at] += own * (1 + self._tables["places"][i])
+        seen, words = _sum_rows(around, pull)
+        words[seen == self.blank] = 0
+        self._descend("words", words / n, seen)
+        for found, slopes in zip(classes, of_class):
+            seen, slopes = _sum_rows(found, slopes)
+            self._descend("classes", slopes / n, seen)
+        self._descend("members", np.stack(members) / n)
+        self._descend("places", places / n)
+        self._descend("bias", back.sum(axis=0) / n)
+
+    def _descend(self, name: str, slope: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
         slope = slope.astype(np.float32)
-        self._squares += slope * slope
-        self.values -= STEP * slope / np.sqrt(self._squares)
+        squares = self._squares[name][rows] + slope * slope
+        self._squares[name][rows] = squares
+        self._tables[name][rows] -= STEP * slope / np.sqrt(squares)
+
+
+def _sum_rows(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the sum of each one's rows."""
+    distinct = np.flatnonzero(np.bincount(keys))
+    if len(distinct) == 1:
+        return distinct, rows.sum(axis=0, keepdims=True)
+    place = np.zeros(distinct[-1] + 1, np.int64)
+    place[distinct] = np.arange(len(distinct))
+    keys = place[keys]
+    return distinct, np.stack([np.bincount(keys, column) for column in rows.T.astype(np.float64, order="C")], axis=1)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -136,16 +170,11 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(axis=1, keepdims=True)
 
 
-def _examples(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    tokens = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
-    return WindowNetwork.windows(tokens, np.cumsum([len(t) // 2 for t in texts], dtype=np.int64)), tokens
-
-
-def _trained(corpus: DataFrame, half: int, start: np.ndarray | None) -> np.ndarray:
+def _trained(corpus: DataFrame, half: int, n_tokens: int, start: np.ndarray | None) -> np.ndarray:
     """Average of the groups' networks after training on one half of each, weighted by tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, group, seen = WindowNetwork(start), None, 0
+        network, group, seen = WindowNetwork(n_tokens, start), None, 0
 
         def pieces() -> pa.RecordBatch:
             cut = np.array_split(network.values * np.float32(seen), PIECES)
@@ -158,10 +187,10 @@ def _trained(corpus: DataFrame, half: int, start: np.ndarray | None) -> np.ndarr
                 if value != group:
                     if seen:
                         yield pieces()
-                    network, group, seen = WindowNetwork(start), value, 0
+                    network, group, seen = WindowNetwork(n_tokens, start), value, 0
                 texts = batch["ids"].filter(pa.array(groups == value)).to_pylist()
                 for i in range(0, len(texts), 512):
-                    context, targets = _examples(texts[i:i + 512])
+                    context, targets = network.examples(texts[i:i + 512])
                     network.train(context, targets)
                     seen += len(targets)
         if seen:
@@ -183,37 +212,38 @@ def _trained(corpus: DataFrame, half: int, start: np.ndarray | None) -> np.ndarr
     rows = (corpus.where(F.col("half") == half).select("grp", "ids").mapInArrow(train, schema)
             .repartition(PIECES, "piece").mapInArrow(add, schema).collect())
     if not rows:
-        return WindowNetwork(start).values
+        return WindowNetwork(n_tokens, start).values
     return np.concatenate([np.frombuffer(r["total"], "<f8") / r["n"] for r in sorted(rows, key=lambda r: r["piece"])])
 
 
-def score_documents(documents: DataFrame, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+def score_documents(documents: DataFrame, group_tokens: int = GROUP_WORDS) -> DataFrame:
     """Train on all documents and score each: ``doc_id``, ``n_tokens``, ``log_likelihood``, ``per_token``.
 
     Reads ``doc_id`` and ``text``, returns one row per input row.  Null, empty and
     blank texts have no tokens, a log-likelihood of 0 and a null ``per_token``.
     Which rows train together depends on doc_id and text alone.
     """
-    hashed = cut_lineage(documents.select("doc_id", token_ids(F.col("text")).alias("ids")))
-    total = hashed.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-    n_groups = 1 + total // 2 // group_tokens
+    pieces, n_words = learn_pieces(documents)
+    n_tokens = len(pieces)
+    encoded = cut_lineage(documents.select("doc_id", token_ids(F.col("text"), pieces).alias("ids")))
+    n_groups = 1 + n_words // group_tokens
     place = F.xxhash64("doc_id", "ids")
     corpus = written(
-        hashed.withColumn("grp", F.pmod(place, F.lit(n_groups))).withColumn("half", F.pmod(F.shiftright(place, 40), F.lit(2)))
-        .repartitionByRange(n_groups, "grp").sortWithinPartitions("grp", "half", place), "hashed")
-    values = _trained(corpus, 1, _trained(corpus, 0, None))
+        encoded.withColumn("grp", F.pmod(place, F.lit(n_groups))).withColumn("half", F.pmod(F.shiftright(place, 40), F.lit(2)))
+        .repartitionByRange(n_groups, "grp").sortWithinPartitions("grp", "half", place), "encoded")
+    values = _trained(corpus, 1, n_tokens, _trained(corpus, 0, n_tokens, None))
 
     @F.arrow_udf("double")
     def likelihood(ids: pa.Array) -> pa.Array:
-        network, sums = WindowNetwork(values), []
+        network, sums = WindowNetwork(n_tokens, values), []
         for start in range(0, len(ids), 512):
             texts = ids[start:start + 512].to_pylist()
-            context, targets = _examples(texts)
+            context, targets = network.examples(texts)
             running = np.r_[0.0, np.cumsum(network.log_probabilities(context, targets))]
-            ends = np.cumsum([0] + [len(t) // 2 for t in texts])
+            ends = np.cumsum([0] + [len(t) // 4 for t in texts])
             sums.append(running[ends[1:]] - running[ends[:-1]])
         return pa.array(np.concatenate([np.zeros(0), *sums]))
 
-    n_tokens = (F.octet_length("ids") / 2).cast("bigint")
-    return (corpus.select("doc_id", n_tokens.alias("n_tokens"), likelihood("ids").alias("log_likelihood"))
+    length = (F.octet_length("ids") / 4).cast("bigint")
+    return (corpus.select("doc_id", length.alias("n_tokens"), likelihood("ids").alias("log_likelihood"))
             .withColumn("per_token", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))))
