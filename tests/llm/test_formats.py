@@ -31,7 +31,7 @@ def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["The cat sat. It's 12,5 o'er\nthe\tmat", None, "", "x\x01y \x01 z", "Ünïcode ǅ é ́q r", "word " * 30_000,
-             "<|endoftext|> the end<|endoftext|>"]
+             "<|endoftext|> the end<|endoftext|>", "BELEDİYESİ. BELEDİYESİ", "करो\u095c, करो\u095c"]
     docs = spark.createDataFrame([(i * 10, t) for i, t in enumerate(texts)] + [(None, "no id")],
                                  "doc_id bigint, text string").orderBy(F.desc("doc_id"))
     rows = token_files.read_token_files(token_files.write_token_files(docs, path, END)).orderBy("start").collect()

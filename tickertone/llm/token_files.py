@@ -51,8 +51,9 @@ class WordMemo:
         (self._divider,) = self._tokenizer.encode(DIVIDER, add_special_tokens=False).ids
 
     def _learn(self, words: set[str]) -> None:
-        # A full stop or comma after a letter is a token of its own.
-        stems = {w: w[:-1] if len(w) > 1 and w[-1] in ".," and w[-2].isalpha() else w for w in words}
+        # A full stop or comma after an ASCII letter is a token of its own.  Normalization can turn other letters
+        # into a letter and a mark, which the tokenizer joins to the stop.
+        stems = {w: w[:-1] if len(w) > 1 and w[-1] in ".," and w[-2].isascii() and w[-2].isalpha() else w for w in words}
         new = [w for w in {*stems.values(), ".", ","} if w not in self._known]
         odd = [w for w in new if DIVIDER in w]
         for word, found in zip(odd, self._tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
