@@ -115,6 +115,13 @@ def test_rules_and_link_trust(spark):
     assert (rows[7].host, rows[8].path) == ("", "") and rows[3].trust > 0 == rows[3].distrust and rows[4].distrust > 0
 
 
+def test_links_without_a_scheme_lead_to_other_hosts(spark):
+    html = """<a href="//b.org/x"> <a href='//B.org'> <a href=https://c.org/> <a href="/d.org/"> <a href="//a.org/">"""
+    pages = spark.createDataFrame([("a.org", html)], "host string, html string")
+    assert {(r.source, r.target, r.links) for r in hosts.host_links(pages).collect()} == {
+        ("a.org", "b.org", 2), ("a.org", "c.org", 1)}
+
+
 def test_trust_equals_matrix_iteration(spark):
     links = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 1)]
     seeds = spark.createDataFrame([("a", "trust", 1.0)], "host string, kind string, weight double")

@@ -22,7 +22,8 @@ FOLLOW = 0.85
 ROUNDS = 12
 # A host is blocked if its distrust is more than this many times its trust.
 TOLERANCE = 1.0
-_LINK = r"""(?i)href\s*=\s*["']?\s*(https?://[^"'\s<>]+)"""
+# Addresses that begin with // take the scheme of their page.
+_LINK = r"""(?i)href\s*=\s*["']?\s*((?:https?:)?//[^"'\s<>]+)"""
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,9 @@ def path_of(url: Column) -> Column:
 
 def host_links(pages: DataFrame) -> DataFrame:
     """Links between different hosts (``source``, ``target``, ``links``) in the pages' ``host`` and ``html``."""
+    address = F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to")).otherwise(F.col("to"))
     return (pages.where("host <> ''").select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("to"))
-            .groupBy(F.col("host").alias("source"), host_of(F.col("to")).alias("target"))
+            .groupBy(F.col("host").alias("source"), host_of(address).alias("target"))
             .agg(F.count(F.lit(1)).alias("links")).where("target <> '' and source <> target"))
 
 
