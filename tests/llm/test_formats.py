@@ -132,3 +132,11 @@ def test_trust_equals_matrix_iteration(spark):
     for _ in range(4):
         score = 0.15 * start + 0.85 * move @ score
     assert np.allclose([found.get(h, 0) for h in "abc"], score)
+
+
+def test_distrust_reaches_the_end_of_long_chains(spark):
+    links = [(f"h{i + 1}", f"h{i}", 1) for i in range(15)]
+    seeds = spark.createDataFrame([("h0", "distrust", 1.0)], "host string, kind string, weight double")
+    found = {r.host: r.score for r in hosts.spread_trust(
+        spark.createDataFrame(links, "source string, target string, links bigint"), seeds, follow=0.5).collect()}
+    assert found == pytest.approx({f"h{i}": 0.5 ** (i + 1) for i in range(16)}, abs=1e-6)

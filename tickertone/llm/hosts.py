@@ -19,7 +19,8 @@ from tickertone.llm.tables import join_side_table
 from tickertone.session import cut_lineage
 
 FOLLOW = 0.85
-ROUNDS = 12
+# Scores are settled when a round changes them by less than this in total; those of a kind add up to 1 at most.
+SETTLED = 1e-6
 # A host is blocked if its distrust is more than this many times its trust.
 TOLERANCE = 1.0
 # Addresses that begin with // take the scheme of their page.
@@ -57,11 +58,14 @@ def host_links(pages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("links")).where("target <> '' and source <> target"))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, follow: float = FOLLOW, rounds: int = ROUNDS) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, follow: float = FOLLOW,
+                 rounds: int | None = None) -> DataFrame:
     """Personalised PageRank of trust along the links and of distrust against them.
 
     ``seeds`` has ``host``, ``kind`` (trust or distrust) and ``weight``.  Returns
     ``host``, ``kind`` and ``score``; weights of a kind add up to 1 at the start.
+    Without a number of ``rounds`` it goes on until no new host is reached and the
+    scores are settled.
     """
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "links")
     ways = ways.unionByName(links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"),
@@ -72,12 +76,22 @@ def spread_trust(links: DataFrame, seeds: DataFrame, follow: float = FOLLOW, rou
     sums = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = cut_lineage(seeds.join(F.broadcast(sums), "kind")  # one row for each kind
                         .select("kind", "host", (F.col("weight") / F.col("total")).alias("score")))
-    scores = start
-    for _ in range(rounds):
+    none = F.lit(0.0)
+    scores, done = start, 0
+    while rounds is None or done < rounds:
         moved = (scores.join(ways, ["kind", "host"])
-                 .select("kind", F.col("next").alias("host"), (follow * F.col("score") * F.col("share")).alias("score")))
-        scores = cut_lineage(moved.unionByName(start.withColumn("score", (1 - follow) * F.col("score")))
-                             .groupBy("kind", "host").agg(F.sum("score").alias("score")))
+                 .select("kind", F.col("next").alias("host"), (follow * F.col("score") * F.col("share")).alias("score"),
+                         none.alias("before"), F.lit(False).alias("known")))
+        seeded = start.select("kind", "host", ((1 - follow) * F.col("score")).alias("score"), none.alias("before"),
+                              F.lit(False).alias("known"))
+        earlier = scores.select("kind", "host", none.alias("score"), F.col("score").alias("before"), F.lit(True).alias("known"))
+        found = cut_lineage(moved.unionByName(seeded).unionByName(earlier).groupBy("kind", "host").agg(
+            F.sum("score").alias("score"), F.sum("before").alias("before"), F.max("known").alias("known")))
+        scores, done = found.select("kind", "host", "score"), done + 1
+        if rounds is None:
+            change, new = found.agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.count_if(~F.col("known"))).first()
+            if not new and (change or 0) < SETTLED:
+                break
     return scores
 
 
