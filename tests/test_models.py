@@ -99,3 +99,12 @@ def test_kernel_regression_beats_constant_on_planted_signal(spark):
     err = np.mean([abs(preds[i] - y) for i, y, _, _ in rows])
     base = np.mean([abs(y - np.mean([r[1] for r in rows])) for _, y, _, _ in rows])
     assert err < 0.5 * base
+
+
+def test_kernel_models_of_both_corpora(spark, sf0001):
+    from tickertone.operators.kernel import HEADLINE, MICROBLOG
+    from tickertone.plans import jobs
+    rows = jobs.svr_fit(spark, sf0001).collect()
+    assert {(r.corpus, r.gamma) for r in rows} == {("microblog", MICROBLOG["gamma"]), ("headline", HEADLINE["gamma"])}
+    assert len({(r.corpus, r.landmark) for r in rows}) == len(rows)
+    assert all(any(r.coef for r in rows if r.corpus == c) for c in ("microblog", "headline"))

@@ -84,7 +84,9 @@ def _kernel_rows_fn():
         rows = np.repeat(np.arange(n), lengths)
         x_sq = np.bincount(rows, weights=vals * vals, minlength=n)
         cross = np.zeros((n, landmarks.shape[0]))
-        np.add.at(cross, rows, vals[:, None] * landmarks[:, cols].T)
+        for start in range(0, len(cols), 16_384):  # in blocks, as the products take a row of landmarks for each value
+            part = slice(start, start + 16_384)
+            np.add.at(cross, rows[part], vals[part, None] * landmarks[:, cols[part]].T)
         dist = np.maximum(x_sq[:, None] + z_sq[None, :] - 2.0 * cross, 0.0)
         return np.exp(-gamma * dist)
     return kernel_rows

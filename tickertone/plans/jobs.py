@@ -478,25 +478,27 @@ def range_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges(training_examples(spark, data_dir))
 
 
-def _kernel_model(spark: SparkSession, data_dir: str, preset: dict):
+def _kernel_model(prepared: DataFrame, preset: dict):
     from tickertone.operators.kernel import fit_kernel
     from tickertone.plans.modeling import examples
-    ex = examples(prepare_microblog_training_text(spark, data_dir))
+    ex = examples(prepared)
     return ex, fit_kernel(ex.rows, **preset)
 
 
 def svr_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kernel regression (microblog preset) fitted on the labelled microblogs: its landmarks and coefficients."""
-    from tickertone.operators.kernel import MICROBLOG, model_table
-    _, model = _kernel_model(spark, data_dir, MICROBLOG)
-    return model_table(spark, model)
+    """Kernel regressions fitted on the labelled microblogs and headlines, by ``corpus``: landmarks and coefficients."""
+    from tickertone.operators.kernel import HEADLINE, MICROBLOG, model_table
+    _, microblog = _kernel_model(prepare_microblog_training_text(spark, data_dir), MICROBLOG)
+    _, headline = _kernel_model(prepare_headline_training(spark, data_dir), HEADLINE)
+    return (model_table(spark, microblog).select(F.lit("microblog").alias("corpus"), "*")
+            .unionByName(model_table(spark, headline).select(F.lit("headline").alias("corpus"), "*")))
 
 
 def svr_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel regression fitted on the labelled microblogs, scoring the unlabelled ones."""
     from tickertone.operators.kernel import MICROBLOG, predict_kernel
     from tickertone.plans.modeling import vectorise
-    ex, model = _kernel_model(spark, data_dir, MICROBLOG)
+    ex, model = _kernel_model(prepare_microblog_training_text(spark, data_dir), MICROBLOG)
     test = vectorise(prepare_microblog_test_text(spark, data_dir), ex.selected)
     return predict_kernel(test, model)
 
