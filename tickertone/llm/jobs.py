@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tickertone.llm import (
     contamination,
+    exact,
     hosts,
+    infill,
     language_model,
     mixture,
     neighbours,
@@ -18,6 +20,7 @@ from tickertone.llm import (
     simhash,
     token_files,
     warc,
+    whitening,
 )
 
 # Documents that score at least this much are kept.
@@ -98,3 +101,44 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each document fits a language model of the whole corpus."""
     return language_model.score_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents have the same text but for the case of A-Z, and which one of each group stays."""
+    return exact.exact_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def infilled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training and check that each text can be rebuilt."""
+    moved = infill.fill_in_middle(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    original = infill.original_text(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(original.cast("binary"), 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str, components: int = 32) -> DataFrame:
+    """Whitened coordinates of every embedding, in 64ths, along the leading components: one row for each.
+
+    Coordinates are taken as whole numbers, so a vector's distance from the mean can be given exactly;
+    it is null where it doesn't fit a long.  Rows with entries too large for that are left out.
+    """
+    embeddings = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    whole = F.transform("embedding", lambda c: F.when(
+        F.abs(c) < 2.0 ** 40, F.floor(64 * c.cast("double")) + 1_000_000).cast("double"))
+    vectors, dimensions = whitening.usable_vectors(embeddings.select("vec_id", whole.alias("vector")))
+    model = whitening.fit_whitening(vectors, dimensions, components)
+    schema = ("vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, "
+              "identity_error double")
+    if model is None:
+        return spark.createDataFrame([], schema)
+    sums = vectors.agg(F.array(*[F.sum(F.col("vector")[i].cast("bigint")) for i in range(dimensions)]).alias("s")).first()["s"]
+    from_mean = F.zip_with("vector", F.array(*map(F.lit, sums)), lambda x, s: F.try_subtract(
+        F.try_multiply(F.lit(model.rows).cast("bigint"), x.cast("bigint")), s.cast("bigint")))
+    deviation = F.aggregate(from_mean, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    error = whitening.identity_error(vectors, dimensions, model)
+    return (vectors.select("vec_id", deviation.alias("deviation"), F.posexplode(model.whitened(F.col("vector"))))
+            .select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"),
+                    "deviation", F.col("col").alias("whitened"), explained[F.col("pos")].alias("explained"),
+                    F.lit(error).alias("identity_error")))
