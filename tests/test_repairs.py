@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickertone.functions import text as tx
-from tickertone.operators.forest import fit_predict_forest
+from tickertone.operators.forest import predict_forests
 from tickertone.operators.semantics import SYNSET_FRAGMENT
 from tickertone.session import list_names, write_small_file
 from tickertone.sources.export import export_labelled_csv, read_labelled_csv
@@ -65,9 +65,9 @@ def test_stream_goes_on_when_a_file_arrives(spark, sf0001, scratch):
 
 
 def test_forest_does_not_depend_on_how_rows_arrive(spark):
-    rows = spark.range(300).selectExpr("id as seq", "array(int(id % 7), int(id % 11)) as buckets",
-                                       "double(id % 7) / 7 as label")
-    runs = [fit_predict_forest(df, rows, num_features=16, num_trees=3, max_depth=4).orderBy("seq").collect()
+    rows = spark.range(300).selectExpr("id as seq", "array(int(id % 7), int(7 + id % 9)) as indices",
+                                       "array(1D, 2D) as values", "double(id % 7) / 7 as label", "0 as model")
+    runs = [predict_forests(df, rows, num_features=16, trees=3, max_depth=4).orderBy("seq").collect()
             for df in (rows.coalesce(1), rows.repartition(9))]
     assert runs[0] == runs[1]
 

@@ -1,27 +1,29 @@
-"""Epsilon-insensitive kernel regression with an RBF kernel, at cluster scale.
+"""Epsilon-insensitive kernel regression with an RBF kernel, for many models at a time.
 
-Features and label are first scaled by their training range.  An exact kernel
-machine needs all N x N kernel values, so the kernel is approximated with
-m landmark rows (Nystroem): the landmarks are the m rows with the smallest
-hash of their key, phi(x) = K(x, Z) K(Z, Z)^(-1/2) (near-zero eigenvalues
-dropped), and a linear model (v, b) on phi minimises
+Features and label are first scaled by their training range.  An exact kernel machine needs
+all N x N kernel values, so the kernel is approximated with m landmark rows (Nystroem): the m
+rows with the smallest hash of their key, so that a smaller set is part of a larger one.
+phi(x) = K(x, Z) K(Z, Z)^(-1/2) (near-zero eigenvalues dropped), and a linear model (v, b)
+on phi minimises
 
-    1/2 ||v||^2 + C * sum_i max(0, |y_i - phi_i . v - b| - epsilon),
+    1/2 ||v||^2 + C * sum_i max(0, |y_i - phi_i . v - b| - epsilon).
 
-with the hinge smoothed over a band of width ``delta``, by full-batch
-gradient steps (Adam) whose sums are computed by the executors.  The fitted
-model is f(x) = b + sum_j a_j exp(-gamma ||x' - z_j||^2) with a = K^(-1/2) v;
-predictions are scaled back to label units.  With every row a landmark the
-approximation is exact.
+The corner of the loss is rounded off over a narrow band, and Newton steps, each from one
+pass over all rows, find the minimum while the band gets narrower.  The slopes of the
+loss also give a solution of the dual problem.  The two values enclose the best one, and
+fitting ends when their gap is small.  The fitted model is
+f(x) = b + sum_j a_j exp(-gamma ||x' - z_j||^2) with a = K^(-1/2) v; predictions are scaled
+back to label units.  With every row a landmark the approximation is exact.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.config import NUM_FEATURES
@@ -29,32 +31,44 @@ from tickertone.session import cut_lineage
 
 MICROBLOG = {"gamma": 0.04, "epsilon": 0.001}
 HEADLINE = {"gamma": 0.012, "epsilon": 0.00005}
+LANDMARKS = 256
+# Fitting ends when the objective is proven to be within this share of the best value.
+GAP = 0.01
+# Steps that are tried in one pass; a Newton step is usually taken whole.
+_STEPS = 0.5 ** np.arange(16)
+_MAX_PASSES = 300
+_LEAST_BAND = 0.01
+_BLOCK_ROWS = 512
+
+
+def model_ranges(examples: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """model, bucket, min, max, factor of the buckets that occur (absent = 0) and, as bucket -1, of the label."""
+    rows = examples.groupBy("model").agg(F.count(F.lit(1)).alias("rows"), F.min("label").alias("lo"), F.max("label").alias("hi"))
+    present = (examples.select("model", F.explode(F.arrays_zip("indices", "values")).alias("e"))
+               .groupBy("model", F.col("e.indices").alias("bucket"))
+               .agg(F.min("e.values").alias("lo"), F.max("e.values").alias("hi"), F.count(F.lit(1)).alias("n")))
+    absent_somewhere = F.col("n") < F.col("rows")
+    features = present.join(rows.select("model", "rows"), "model").select(
+        "model", "bucket", F.when(absent_somewhere, F.least("lo", F.lit(0.0))).otherwise(F.col("lo")).alias("min"),
+        F.when(absent_somewhere, F.greatest("hi", F.lit(0.0))).otherwise(F.col("hi")).alias("max"))
+    both = features.unionByName(rows.select("model", F.lit(-1).alias("bucket"), F.col("lo").alias("min"), F.col("hi").alias("max")))
+    return both.withColumn("factor", F.when(F.col("max") > F.col("min"), 1.0 / (F.col("max") - F.col("min"))).otherwise(0.0))
 
 
 def range_scale(examples: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """bucket, min, max, factor per bucket (absent = 0) and, as bucket -1, for the label."""
-    spark = examples.sparkSession
-    n_rows = examples.count()
-    present = (examples.select(F.explode(F.arrays_zip("indices", "values")).alias("e"))
-               .groupBy(F.col("e.indices").alias("bucket"))
-               .agg(F.min("e.values").alias("lo"), F.max("e.values").alias("hi"),
-                    F.count(F.lit(1)).alias("n")))
-    buckets = spark.range(num_features).select(F.col("id").cast("int").alias("bucket"))
-    absent_somewhere = F.coalesce(F.col("n"), F.lit(0)) < F.lit(n_rows)
-    lo = F.when(absent_somewhere, F.least(F.coalesce("lo", F.lit(0.0)), F.lit(0.0))).otherwise(F.col("lo"))
-    hi = F.when(absent_somewhere, F.greatest(F.coalesce("hi", F.lit(0.0)), F.lit(0.0))).otherwise(F.col("hi"))
-    feats = buckets.join(present, "bucket", "left").select("bucket", lo.alias("min"), hi.alias("max"))
-    label = examples.agg(F.min("label").alias("min"), F.max("label").alias("max")).select(
-        F.lit(-1).alias("bucket"), "min", "max")
-    both = feats.unionByName(label)
-    factor = F.when(F.col("max") > F.col("min"), 1.0 / (F.col("max") - F.col("min"))).otherwise(F.lit(0.0))
-    return both.select("bucket", "min", "max", factor.alias("factor"))
+    buckets = examples.sparkSession.range(-1, num_features).select(F.col("id").cast("int").alias("bucket"))
+    known = model_ranges(examples.withColumn("model", F.lit(0)), num_features).drop("model")
+    nothing = F.when(F.col("bucket") >= 0, 0.0)
+    return buckets.join(known, "bucket", "left").select(
+        "bucket", *[F.coalesce(c, nothing).alias(c) for c in ("min", "max")], F.coalesce("factor", F.lit(0.0)).alias("factor"))
 
 
 @dataclass
 class KernelModel:
-    """Landmarks (scaled, dense), coefficients, intercept, feature factors and label range."""
+    """Landmarks (scaled, over the ``columns`` they use), coefficients, intercept, feature factors and label range."""
 
+    columns: np.ndarray
     landmarks: np.ndarray
     coef: np.ndarray
     intercept: float
@@ -62,148 +76,234 @@ class KernelModel:
     ymin: float
     ymax: float
     gamma: float
+    gap: float = field(default=np.inf)
 
+    def kernel_rows(self, batch: pa.RecordBatch) -> np.ndarray:
+        """exp(-gamma ||x' - z||^2) of every row of an Arrow batch against every landmark."""
+        lengths = batch["indices"].value_lengths().to_numpy(zero_copy_only=False)
+        column = batch["indices"].flatten().to_numpy(zero_copy_only=False)
+        value = batch["values"].flatten().to_numpy(zero_copy_only=False) * self.factor[column]
+        row = np.repeat(np.arange(len(batch)), lengths)
+        x_sq, z_sq = np.bincount(row, value * value, len(batch)), (self.landmarks ** 2).sum(axis=1)
+        place = np.full(len(self.factor), -1)
+        place[self.columns] = np.arange(len(self.columns))
+        column = place[column]
+        row, column, value = (x[column >= 0] for x in (row, column, value))
+        cross = np.empty((len(batch), len(z_sq)))
+        for start in range(0, len(batch), _BLOCK_ROWS):
+            own = slice(*np.searchsorted(row, (start, start + _BLOCK_ROWS)))
+            dense = np.zeros((min(_BLOCK_ROWS, len(batch) - start), len(self.columns)))
+            dense[row[own] - start, column[own]] = value[own]
+            cross[start:start + _BLOCK_ROWS] = dense @ self.landmarks.T
+        return np.exp(-self.gamma * np.maximum(x_sq[:, None] + z_sq - 2 * cross, 0))
 
-def _dense_rows(rows, factor: np.ndarray, num_features: int) -> np.ndarray:
-    out = np.zeros((len(rows), num_features))
-    for i, r in enumerate(rows):
-        if r["indices"]:
-            out[i, np.asarray(r["indices"])] = np.asarray(r["values"]) * factor[np.asarray(r["indices"])]
-    return out
 
+def _by_model(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        model = batch["model"].to_numpy()
+        for m in np.unique(model):
+            yield int(m), batch.filter(pa.array(model == m))
 
-def _kernel_rows_fn():
-    """A self-contained function (shipped by value to the tasks) computing kernel rows."""
-    def kernel_rows(batch, landmarks, z_sq, factor, gamma):
-        """exp(-gamma ||x' - z||^2) of every row of an Arrow batch against every landmark."""
-        n = batch.num_rows
-        idx_arr = batch.column("indices")
-        lengths = np.diff(idx_arr.offsets.to_numpy())
-        cols = idx_arr.values.to_numpy(zero_copy_only=False).astype(np.int64)
-        vals = batch.column("values").values.to_numpy(zero_copy_only=False).astype(np.float64) * factor[cols]
-        rows = np.repeat(np.arange(n), lengths)
-        x_sq = np.bincount(rows, weights=vals * vals, minlength=n)
-        cross = np.zeros((n, landmarks.shape[0]))
-        for start in range(0, len(cols), 16_384):  # in blocks, as the products take a row of landmarks for each value
-            part = slice(start, start + 16_384)
-            np.add.at(cross, rows[part], vals[part, None] * landmarks[:, cols[part]].T)
-        dist = np.maximum(x_sq[:, None] + z_sq[None, :] - 2.0 * cross, 0.0)
-        return np.exp(-gamma * dist)
-    return kernel_rows
-
-
-def _feature_fn(bc):
-    kernel_rows = _kernel_rows_fn()
-
-    def features(batches):
-        landmarks, z_sq, factor, gamma, transform, ymin, yspan = bc.value
-        for batch in batches:
-            phi = kernel_rows(batch, landmarks, z_sq, factor, gamma) @ transform
-            y = (batch.column("label").to_numpy(zero_copy_only=False) - ymin) / yspan
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(y, pa.float64()), pa.array(list(phi), pa.list_(pa.float64()))], names=["y", "phi"])
-    return features
-
-
-def _gradient_fn(bc):
-    def gradient(batches):
-        v, b, epsilon, delta = bc.value
-        g_v = np.zeros_like(v)
-        g_b = 0.0
-        loss = 0.0
-        for batch in batches:
-            if batch.num_rows == 0:
+
+def _unfitted(examples: DataFrame, gamma: float, landmarks: int, num_features: int, key: str) -> dict[int, KernelModel]:
+    """Models with scaling and landmarks, but zero coefficients."""
+    ranges: dict[int, list] = {}
+    for r in model_ranges(examples, num_features).collect():
+        ranges.setdefault(r["model"], []).append(r)
+    place = F.row_number().over(Window.partitionBy("model").orderBy(F.xxhash64(key), key))
+    chosen: dict[int, list] = {m: [] for m in ranges}
+    for r in examples.withColumn("place", place).where(F.col("place") <= landmarks).orderBy("model", "place").collect():
+        chosen[r["model"]].append(r)
+    models = {}
+    for m, rows in chosen.items():
+        factor = np.zeros(num_features)
+        factor[[r["bucket"] for r in ranges[m] if r["bucket"] >= 0]] = [r["factor"] for r in ranges[m] if r["bucket"] >= 0]
+        label = next(r for r in ranges[m] if r["bucket"] < 0)
+        columns = np.unique([i for r in rows for i in r["indices"]]).astype(np.int64)
+        points = np.zeros((len(rows), len(columns)))
+        for at, r in enumerate(rows):
+            points[at, np.searchsorted(columns, r["indices"])] = np.array(r["values"]) * factor[r["indices"]]
+        models[m] = KernelModel(columns, points, np.zeros(len(rows)), 0.0, factor, label["min"], label["max"], gamma)
+    return models
+
+
+@dataclass
+class _State:
+    """Where the search for one model's (v, b) stands.
+
+    ``bases`` holds earlier minima and their bands.  Slopes at one minimum shift the misses that the next
+    one sees (the method of multipliers), so the band doesn't have to vanish.
+    """
+
+    at: np.ndarray
+    step: np.ndarray
+    band: float = 1.0
+    value: float = np.inf
+    gap: float = np.inf
+    done: bool = False
+    bases: list[tuple[np.ndarray, float]] = field(default_factory=list)
+
+    def rebase(self) -> None:
+        """Start the next round from this minimum."""
+        self.bases.append((self.at, self.band))
+        self.band, self.value, self.step = max(self.band / 4, _LEAST_BAND), np.inf, np.zeros_like(self.step)
+
+
+def _slopes(miss: np.ndarray, epsilon: float, band: float) -> tuple[np.ndarray, np.ndarray]:
+    excess = np.abs(miss) - epsilon
+    return np.clip(excess / band, 0, 1) * np.sign(miss), np.where(excess > 0, np.minimum(excess, band) * (
+        excess - np.minimum(excess, band) / 2) / band, 0)
+
+
+def _sums(states: dict[int, _State], epsilon: float, c: float):
+    """One pass: losses at all steps, and at the whole step also slopes, curvature and the dual's figures."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for m, batch in _by_model(batches):
+            if m not in states:
                 continue
-            y = batch.column("y").to_numpy(zero_copy_only=False)
-            phi = np.stack(batch.column("phi").to_numpy(zero_copy_only=False))
-            r = y - phi @ v - b
-            excess = np.abs(r) - epsilon
-            slope = np.where(excess <= 0, 0.0, np.where(excess < delta, excess / delta, 1.0)) * np.sign(r)
-            loss += np.sum(np.where(excess <= 0, 0.0, np.where(excess < delta, excess ** 2 / (2 * delta),
-                                                                excess - delta / 2)))
-            g_v -= phi.T @ slope
-            g_b -= slope.sum()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([list(g_v)], pa.list_(pa.float64())), pa.array([g_b]), pa.array([loss])],
-            names=["g_v", "g_b", "loss"])
-    return gradient
-
-
-def fit_kernel(examples: DataFrame, gamma: float, epsilon: float, c: float = 1.0, landmarks: int = 256,
-               iterations: int = 150, learning_rate: float = 0.05, delta: float = 0.01,
-               num_features: int = NUM_FEATURES, key: str = "seq") -> KernelModel:
-    """Fit on (key, label, indices, values); see the module docstring."""
-    spark = examples.sparkSession
-    ranges = {r["bucket"]: (r["min"], r["max"], r["factor"]) for r in range_scale(examples, num_features).collect()}
-    factor = np.array([ranges[b][2] for b in range(num_features)])
-    ymin, ymax = ranges[-1][0], ranges[-1][1]
-    yspan = (ymax - ymin) or 1.0
-    chosen = (examples.orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(landmarks)
-              .select("indices", "values").collect())
-    z = _dense_rows(chosen, factor, num_features)
-    z_sq = (z * z).sum(axis=1)
-    k_zz = np.exp(-gamma * np.maximum(z_sq[:, None] + z_sq[None, :] - 2.0 * z @ z.T, 0.0))
-    eigval, eigvec = np.linalg.eigh(k_zz)
-    keep = eigval > max(eigval.max(), 1e-12) * 1e-8
-    transform = eigvec[:, keep] / np.sqrt(eigval[keep])
-    feat_bc = spark.sparkContext.broadcast((z, z_sq, factor, gamma, transform, ymin, yspan))
-    phi = cut_lineage(examples.select("label", F.col("indices").cast("array<int>"), "values")
-                      .mapInArrow(_feature_fn(feat_bc), "y double, phi array<double>"))
-    try:
-        n_rows = phi.count()
-        v = np.zeros(transform.shape[1])
-        b = 0.0
-        m1, m2 = np.zeros(v.size + 1), np.zeros(v.size + 1)
-        beta1, beta2 = 0.9, 0.999
-        for t in range(1, iterations + 1):
-            bc = spark.sparkContext.broadcast((v, b, epsilon, delta))
-            parts = phi.mapInArrow(_gradient_fn(bc), "g_v array<double>, g_b double, loss double").collect()
-            bc.unpersist()
-            g_v = np.sum([np.asarray(p["g_v"]) for p in parts], axis=0)
-            g_b = sum(p["g_b"] for p in parts)
-            grad = np.concatenate([v / (c * n_rows) + g_v / n_rows, [g_b / n_rows]])
-            m1 = beta1 * m1 + (1 - beta1) * grad
-            m2 = beta2 * m2 + (1 - beta2) * grad * grad
-            step = learning_rate * (m1 / (1 - beta1 ** t)) / (np.sqrt(m2 / (1 - beta2 ** t)) + 1e-8)
-            state = np.concatenate([v, [b]]) - step
-            v, b = state[:-1], float(state[-1])
-        return KernelModel(z, transform @ v, b, factor, ymin, ymax, gamma)
-    finally:
-        phi.unpersist()
-        feat_bc.unpersist()
-
-
-def _predict_fn(bc, keep):
-    kernel_rows = _kernel_rows_fn()
-
-    def score(batches):
-        landmarks, coef, intercept, factor, ymin, ymax, gamma = bc.value
-        z_sq = (landmarks * landmarks).sum(axis=1)
-        for batch in batches:
-            k = kernel_rows(batch, landmarks, z_sq, factor, gamma)
-            scaled = intercept + k @ coef
-            pred = ymin + (ymax - ymin) * scaled
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [pa.array(pred, pa.float64())],
-                                             names=list(keep) + ["prediction"])
-    return score
-
-
-def predict_kernel(vectors: DataFrame, model: KernelModel, keep=("seq",)) -> DataFrame:
-    """``keep`` columns and the prediction in label units (not clipped)."""
-    keep = list(keep)
-    rows = vectors.select(*keep, F.col("indices").cast("array<int>").alias("indices"), "values")
-    bc = vectors.sparkSession.sparkContext.broadcast(
-        (model.landmarks, model.coef, model.intercept, model.factor, model.ymin, model.ymax, model.gamma))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in keep)
-    return rows.mapInArrow(_predict_fn(bc, keep), f"{schema}, prediction double")
+            state, label = states[m], batch["y"].to_numpy()
+            features = np.column_stack([batch["phi"].flatten().to_numpy().reshape(len(batch), -1), np.ones(len(batch))])
+            before, change = label - features @ state.at, features @ state.step
+            known = np.zeros(len(label))
+            for point, band in state.bases:
+                known = _slopes(label - features @ point + band * known, epsilon, band)[0]
+            shift = state.band * known
+            losses = [c * _slopes(before - t * change + shift, epsilon, state.band)[1].sum() for t in _STEPS]
+            miss = before - change
+            share = _slopes(miss + shift, epsilon, state.band)[0]
+            slope, near = c * share, features[(share != 0) & (np.abs(share) < 1)]
+            sides = []
+            for dual in (np.maximum(slope, 0), np.minimum(slope, 0)):
+                sides.append(np.append(dual @ features, dual @ label - epsilon * np.abs(dual).sum()))
+            hinge = c * np.maximum(np.abs(miss) - epsilon, 0).sum()
+            part = np.concatenate([losses, [hinge], *sides, (c / state.band * (near.T @ near)).ravel()])
+            totals[m] = totals.get(m, 0) + part
+        for m, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([m], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["model", "sums"])
+
+    return sums
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            totals[row["model"]] = totals.get(row["model"], 0) + np.frombuffer(row["sums"])
+    for m, total in totals.items():
+        yield pa.RecordBatch.from_arrays([pa.array([m], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["model", "sums"])
+
+
+def _advance(state: _State, found: np.ndarray, wanted_gap: float) -> None:
+    """Take the step (or a part of it), then choose the next one."""
+    size = len(state.at)
+    losses, hinge = found[:len(_STEPS)], found[len(_STEPS)]
+    sides = found[len(_STEPS) + 1:len(_STEPS) + 1 + 2 * (size + 1)].reshape(2, size + 1)
+    curvature = found[len(_STEPS) + 1 + 2 * (size + 1):].reshape(size, size)
+    points = state.at + _STEPS[:, None] * state.step
+    values = losses + 0.5 * (points[:, :-1] ** 2).sum(axis=1)
+    best = int(np.argmin(values))
+    if values[0] > state.value:
+        # Slopes are known at the whole step only, so a shorter one gets a pass of its own.
+        state.step = _STEPS[best] * state.step
+        if values[best] >= state.value:
+            state.rebase()
+        return
+    state.at, state.value = points[0], values[0]
+    # Scale one side of the dual solution down, so that both sides cancel out as they must.
+    up, down = sides[0][size - 1], -sides[1][size - 1]
+    dual = min(1, down / up if up else 1) * sides[0] + min(1, up / down if down else 1) * sides[1]
+    lower = dual[-1] - 0.5 * (dual[:size - 1] ** 2).sum()
+    upper = hinge + 0.5 * (state.at[:-1] ** 2).sum()
+    state.gap = (upper - lower) / upper if upper > 1e-12 else 0.0
+    state.done = state.gap <= wanted_gap
+    gradient = np.append(state.at[:-1], 0) - sides.sum(axis=0)[:size]
+    # With no row in the band, the intercept would run away; it then moves as if there were one.
+    own = 1 / state.band if not curvature[-1, -1] else 1e-9 * curvature[-1, -1]
+    state.step = -np.linalg.solve(curvature + np.diag(np.append(np.ones(size - 1), own)), gradient)
+    if -gradient @ state.step <= 0.01 * wanted_gap * upper:
+        state.rebase()
+
+
+def fit_kernels(examples: DataFrame, gamma: float, epsilon: float, c: float = 1.0, landmarks: int = LANDMARKS,
+                gap: float = GAP, num_features: int = NUM_FEATURES, key: str = "seq") -> dict[int, KernelModel]:
+    """Fit one regression for each ``model`` of (model, key, label, indices, values); see the module docstring.
+
+    A model with fewer rows than ``landmarks`` uses them all.  Raises an error if the gap doesn't close.
+    """
+    examples = examples.select("model", key, "label", F.col("indices").cast("array<int>").alias("indices"), "values")
+    context = examples.sparkSession.sparkContext
+    models = _unfitted(examples, gamma, landmarks, num_features, key)
+    width = max((len(model.landmarks) for model in models.values()), default=0)
+    turns = {}
+    for m, model in models.items():
+        squares = (model.landmarks ** 2).sum(axis=1)
+        inner = np.exp(-gamma * np.maximum(squares[:, None] + squares - 2 * model.landmarks @ model.landmarks.T, 0))
+        values, vectors = np.linalg.eigh(inner)
+        kept = values > max(values.max(), 1e-12) * 1e-8
+        turns[m] = np.zeros((len(inner), width))
+        turns[m][:, :kept.sum()] = vectors[:, kept] / np.sqrt(values[kept])
+    shared = context.broadcast((models, turns))
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for m, batch in _by_model(batches):
+            model, turn = (part[m] for part in shared.value)
+            phi = model.kernel_rows(batch) @ turn
+            y = (batch["label"].to_numpy() - model.ymin) / ((model.ymax - model.ymin) or 1.0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(y), m, np.int32)), pa.array(y),
+                 pa.ListArray.from_arrays(np.arange(len(y) + 1, dtype=np.int32) * width, phi.ravel())], ["model", "y", "phi"])
+
+    data = cut_lineage(examples.mapInArrow(features, "model int, y double, phi array<double>"))
+    shared.unpersist()
+    states = {m: _State(np.zeros(width + 1), np.zeros(width + 1)) for m in models}
+    for _ in range(_MAX_PASSES):
+        active = {m: state for m, state in states.items() if not state.done}
+        if not active:
+            break
+        found = (data.mapInArrow(_sums(active, epsilon, c), "model int, sums binary")
+                 .repartition(len(active), "model").mapInArrow(_add_up, "model int, sums binary").collect())
+        for r in found:
+            _advance(states[r["model"]], np.frombuffer(r["sums"]), gap)
+    else:
+        raise RuntimeError(f"kernel regression didn't settle: gaps {[round(s.gap, 5) for s in states.values()]}")
+    for m, state in states.items():
+        models[m].coef, models[m].intercept, models[m].gap = turns[m] @ state.at[:-1], float(state.at[-1]), float(state.gap)
+    return models
+
+
+def fit_kernel(examples: DataFrame, gamma: float, epsilon: float, **settings) -> KernelModel:
+    """Fit a single regression on (seq, label, indices, values)."""
+    return fit_kernels(examples.withColumn("model", F.lit(0)), gamma, epsilon, **settings)[0]
+
+
+def predict_kernels(vectors: DataFrame, models: dict[int, KernelModel], keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """``keep`` columns and each row's prediction by its ``model``, in label units (not clipped)."""
+    rows = vectors.select("model", F.struct(*keep).alias("kept"), F.col("indices").cast("array<int>").alias("indices"), "values")
+    shared = vectors.sparkSession.sparkContext.broadcast(models)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for m, batch in _by_model(batches):
+            model = shared.value[m]
+            scaled = model.intercept + model.kernel_rows(batch) @ model.coef
+            yield pa.RecordBatch.from_arrays([batch["kept"], pa.array(model.ymin + (model.ymax - model.ymin) * scaled)],
+                                             ["kept", "prediction"])
+
+    return rows.mapInArrow(score, f"kept {rows.schema['kept'].dataType.simpleString()}, prediction double").select("kept.*", "prediction")
+
+
+def predict_kernel(vectors: DataFrame, model: KernelModel, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """``keep`` columns and the prediction of a single model."""
+    return predict_kernels(vectors.withColumn("model", F.lit(0)), {0: model}, keep)
 
 
 def model_table(spark, model: KernelModel) -> DataFrame:
-    """One row per landmark: landmark, coef, intercept, gamma, and its nonzero scaled coordinates."""
+    """One row per landmark: landmark, coef, intercept, gamma, gap, and its nonzero scaled coordinates."""
     rows = []
-    for j in range(model.landmarks.shape[0]):
-        nz = np.nonzero(model.landmarks[j])[0]
-        rows.append((j, float(model.coef[j]), float(model.intercept), float(model.gamma),
-                     [int(i) for i in nz], [float(x) for x in model.landmarks[j, nz]]))
-    return spark.createDataFrame(
-        rows, "landmark int, coef double, intercept double, gamma double, indices array<int>, values array<double>")
+    for j, point in enumerate(model.landmarks):
+        used = np.flatnonzero(point)
+        rows.append((j, float(model.coef[j]), float(model.intercept), float(model.gamma), float(model.gap),
+                     model.columns[used].tolist(), point[used].tolist()))
+    return spark.createDataFrame(rows, "landmark int, coef double, intercept double, gamma double, gap double, "
+                                       "indices array<int>, values array<double>")

@@ -331,7 +331,7 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickertone.plans.modeling import examples
-    return examples(prepare_microblog_training_text(spark, data_dir)).rows.drop("buckets")
+    return examples(prepare_microblog_training_text(spark, data_dir)).rows
 
 
 # ---------------------------------------------------------------- folds
@@ -396,10 +396,11 @@ def lasso_regression(spark: SparkSession, data_dir: str, unit_length: bool = Tru
     return weights_of(spark, prepare_microblog_training_text(spark, data_dir), LASSO, unit_length)
 
 
-def fit_predict(spark: SparkSession, data_dir: str, learner: str = "linear") -> DataFrame:
+def fit_predict(spark: SparkSession, data_dir: str, learner: str = "linear", seed: int = 42) -> DataFrame:
     """A learner fitted on the labelled microblogs, predicting the unlabelled ones."""
     from tickertone.plans.modeling import fit_predict as run
-    return run(prepare_microblog_training_text(spark, data_dir), prepare_microblog_test_text(spark, data_dir), learner)
+    return run(prepare_microblog_training_text(spark, data_dir), prepare_microblog_test_text(spark, data_dir), learner,
+               seed=seed)
 
 
 def _export_dir(spark: SparkSession, name: str) -> str:
@@ -456,21 +457,9 @@ def cross_validate_distinct(spark: SparkSession, data_dir: str, k: int = 10) ->
     return run(prepared.join(firsts, "seq", "left_semi"), k=k)
 
 
-def _bucketed_pair(spark: SparkSession, data_dir: str):
-    """Labelled and unlabelled prepared microblogs with the training selection's buckets."""
-    from tickertone.operators.features import add_buckets, select_terms
-    train = prepare_microblog_training_text(spark, data_dir)
-    test = prepare_microblog_test_text(spark, data_dir)
-    selected = select_terms(train)
-    return (add_buckets(train, selected).withColumnRenamed("sentiment_score", "label"),
-            add_buckets(test, selected))
-
-
 def random_forest_regression(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Thirty-tree forest fitted on the labelled microblogs, predicting the unlabelled ones."""
-    from tickertone.operators.forest import fit_predict_forest
-    train, test = _bucketed_pair(spark, data_dir)
-    return fit_predict_forest(train, test, seed)
+    return fit_predict(spark, data_dir, "forest", seed)
 
 
 def range_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from tickertone.config import DEFAULT_BUDGETS, FAMILIES, NUM_FEATURES
 from tickertone.operators import descent
 from tickertone.operators.features import (
     add_buckets, add_term_counts, select_terms, tfidf_fitted_on_self)
-from tickertone.operators.forest import fit_predict_forest
-from tickertone.operators.kernel import MICROBLOG, fit_kernel, predict_kernel
+from tickertone.operators.forest import predict_forests
+from tickertone.operators.kernel import MICROBLOG, fit_kernels, predict_kernels
 from tickertone.sources.export import write_predictions_json
 
 DESCENT_LEARNERS = {lr.name: lr for lr in (descent.LINEAR, descent.RIDGE, descent.LASSO)}
@@ -41,11 +41,10 @@ def vectorise(df: DataFrame, selected: DataFrame, families=FAMILIES,
 
 
 def examples(df: DataFrame, budgets: dict | None = None, num_features: int = NUM_FEATURES) -> Vectorised:
-    """Selected terms of a labelled table and its vectors (seq, label, indices, values, buckets)."""
+    """Selected terms of a labelled table and its vectors (seq, label, indices, values)."""
     selected = select_terms(df, budgets or DEFAULT_BUDGETS)
     rows = vectorise(df, selected, num_features=num_features)
-    return Vectorised(rows.select("seq", F.col("sentiment_score").alias("label"), "indices", "values",
-                                  "buckets"), selected)
+    return Vectorised(rows.select("seq", F.col("sentiment_score").alias("label"), "indices", "values"), selected)
 
 
 def fit_linear(train: DataFrame, learner: descent.Descent = descent.LINEAR,
@@ -54,28 +53,36 @@ def fit_linear(train: DataFrame, learner: descent.Descent = descent.LINEAR,
     return descent.fit_descent(train.withColumn("group", F.lit(0)), [learner], 1, num_features)
 
 
+def fit_and_predict_models(learner: str, train: DataFrame, test: DataFrame, keep: tuple[str, ...] = ("seq",),
+                           kernel: dict = MICROBLOG, seed: int = 42) -> DataFrame:
+    """Fit a forest or kernel regression for each ``model`` of ``train`` and predict that model's test rows."""
+    if learner == "forest":
+        kept = predict_forests(train, test.withColumn("_kept", F.struct(*keep)), ("_kept",), seed)
+        return kept.select("_kept.*", "prediction")
+    return predict_kernels(test, fit_kernels(train, **kernel), keep)
+
+
 def fit_and_predict_vectors(learner: str, train: DataFrame, test: DataFrame, keep: tuple[str, ...] = ("seq",),
                             kernel: dict = MICROBLOG, seed: int = 42) -> DataFrame:
     """Fit one of ``LEARNERS`` on vectors and predict others: ``keep`` columns and ``prediction``.
 
-    Both tables have ``seq``, ``indices``, ``values`` and ``buckets``; ``train`` has ``label``, too.
+    Both tables have ``seq``, ``indices`` and ``values``; ``train`` has ``label``, too.
     ``kernel`` holds the settings of kernel regression, ``seed`` is the forest's.
     """
-    if learner == "forest":
-        return fit_predict_forest(train, test, seed, keep)
-    if learner == "svr":
-        return predict_kernel(test, fit_kernel(train, **kernel), keep)
-    if learner not in DESCENT_LEARNERS:
+    if learner not in LEARNERS:
         raise ValueError(f"learner must be one of {LEARNERS}, not {learner!r}")
-    spec = DESCENT_LEARNERS[learner]
-    return descent.predict(test, fit_linear(train, spec), keep=list(keep), scale=spec.unit_length)
+    if learner in DESCENT_LEARNERS:
+        spec = DESCENT_LEARNERS[learner]
+        return descent.predict(test, fit_linear(train, spec), keep=list(keep), scale=spec.unit_length)
+    train, test = (rows.withColumn("model", F.lit(0)) for rows in (train, test))
+    return fit_and_predict_models(learner, train, test, keep, kernel, seed)
 
 
 def fit_predict(train: DataFrame, test: DataFrame, learner: str = "linear", budgets: dict | None = None,
-                keep: tuple[str, ...] = ("seq",), kernel: dict = MICROBLOG) -> DataFrame:
+                keep: tuple[str, ...] = ("seq",), kernel: dict = MICROBLOG, seed: int = 42) -> DataFrame:
     """Fit on a prepared labelled table, predict a prepared table (``keep`` columns + prediction)."""
     ex = examples(train, budgets)
-    return fit_and_predict_vectors(learner, ex.rows, vectorise(test, ex.selected), keep, kernel)
+    return fit_and_predict_vectors(learner, ex.rows, vectorise(test, ex.selected), keep, kernel, seed)
 
 
 def score_unlabelled(train: DataFrame, test: DataFrame, output: str, learner: str = "linear", clip: bool = False,

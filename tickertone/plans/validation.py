@@ -1,7 +1,7 @@
 """Cross-validation, feature ablation and learner comparison.
 
 Descent learners share one stored copy of the rows for all folds and family combinations
-(see ``operators.foldfit``); the forest and kernel learners are fitted fold by fold.
+(see ``operators.foldfit``); the forest and kernel learners fit all folds of a combination together.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tickertone.operators.evaluation import cosine_aggregates, fold_scores, weig
 from tickertone.operators.foldfit import fold_predictions
 from tickertone.operators.folds import fold_selection, fold_vectors, with_folds
 from tickertone.operators.kernel import MICROBLOG
-from tickertone.plans.modeling import DESCENT_LEARNERS, LEARNERS, fit_and_predict_vectors
+from tickertone.plans.modeling import DESCENT_LEARNERS, LEARNERS, fit_and_predict_models
 from tickertone.session import cut_lineage
 
 LEXICAL = ("lemmas", "bigrams", "trigrams")
@@ -74,13 +74,13 @@ def held_out_predictions(prepared: DataFrame, learners: tuple[str, ...], k: int
             "fold", "gold", "predicted"))
     others = [name for name in learners if name not in DESCENT_LEARNERS]
     for c in combinations if others else ():
-        vectors = cut_lineage(fold_vectors(rows, selected.where(F.col("family").isin(families[c])), k, keep_buckets=True))
-        for fold in range(k):
-            train, test = (vectors.where((F.col("vfold") == fold) & (F.col("part") == part)) for part in ("train", "test"))
-            for name in others:
-                found.append(cut_lineage(fit_and_predict_vectors(name, train, test, ("label",), kernel).select(
-                    F.lit(name).alias("learner"), F.lit(c).alias("combination"), F.lit(fold).alias("fold"),
-                    F.col("label").alias("gold"), F.col("prediction").alias("predicted"))))
+        vectors = cut_lineage(fold_vectors(rows, selected.where(F.col("family").isin(families[c])), k)
+                              .withColumnRenamed("vfold", "model"))
+        train, test = (vectors.where(F.col("part") == part) for part in ("train", "test"))
+        for name in others:
+            found.append(cut_lineage(fit_and_predict_models(name, train, test, ("model", "label"), kernel).select(
+                F.lit(name).alias("learner"), F.lit(c).alias("combination"), F.col("model").alias("fold"),
+                F.col("label").alias("gold"), F.col("prediction").alias("predicted"))))
     return reduce(DataFrame.unionByName, found)
 
 
