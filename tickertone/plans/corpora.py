@@ -64,7 +64,8 @@ def location(spark: SparkSession, corpus: str, spans_mode: bool, kind: str = "en
     return f"{root or table_root(spark)}/{kind}/{corpus}_{mode}"
 
 
-def _inputs(data_dir: str, corpus: str) -> list[str]:
+def corpus_files(data_dir: str, corpus: str) -> list[str]:
+    """The files that a prepared corpus is made from."""
     return [table_path(data_dir, corpus)] + [table_path(data_dir, t) for t in SIDE_TABLES]
 
 
@@ -72,7 +73,7 @@ def prepare_corpus(spark: SparkSession, data_dir: str, corpus: str, spans_mode:
                    refresh: bool = False, root: str | None = None) -> DataFrame:
     """Loaded rows of ``corpus`` with all five families, stored and read back."""
     lex = Lexicons.read(spark, data_dir)
-    digest = fingerprint(spark, _inputs(data_dir, corpus), corpus, spans_mode, "families", ENRICHMENT_VERSION)
+    digest = fingerprint(spark, corpus_files(data_dir, corpus), corpus, spans_mode, "families", ENRICHMENT_VERSION)
     return stored_table(
         spark, location(spark, corpus, spans_mode, "enriched", root),
         lambda: with_families(loaded(spark, data_dir, corpus, spans_mode), lex), digest, refresh)
@@ -82,7 +83,7 @@ def materialize_enriched(spark: SparkSession, data_dir: str, corpus: str = "micr
                          spans_mode: bool = False, refresh: bool = False, root: str | None = None) -> DataFrame:
     """Loaded rows of ``corpus`` with bnsynsets and frames, stored and read back."""
     lex = Lexicons.read(spark, data_dir)
-    digest = fingerprint(spark, _inputs(data_dir, corpus), corpus, spans_mode, "senses", ENRICHMENT_VERSION)
+    digest = fingerprint(spark, corpus_files(data_dir, corpus), corpus, spans_mode, "senses", ENRICHMENT_VERSION)
     return stored_table(
         spark, location(spark, corpus, spans_mode, "senses", root),
         lambda: with_semantics(loaded(spark, data_dir, corpus, spans_mode), lex), digest, refresh)

@@ -497,29 +497,6 @@ def feature_ablation(spark: SparkSession, data_dir: str, learner: str = "linear"
     return run(prepare_microblog_training_text(spark, data_dir), learner)
 
 
-def compare_learners(spark: SparkSession, data_dir: str,
-                     learners: tuple[str, ...] = ("linear", "ridge", "lasso", "forest", "svr")) -> DataFrame:
-    from tickertone.plans.validation import compare_learners as run
-    return run(prepare_microblog_training_text(spark, data_dir), learners)
-
-
-def experiment_suite(spark: SparkSession, data_dir: str,
-                     learners: tuple[str, ...] = ("linear", "ridge", "lasso", "forest", "svr")) -> DataFrame:
-    """compare_learners on microblog text, microblog spans and headlines, with their kernel presets."""
-    from tickertone.operators.kernel import HEADLINE, MICROBLOG
-    from tickertone.plans.validation import compare_learners as run
-    corpora = [
-        ("microblog_text", prepare_microblog_training_text(spark, data_dir), MICROBLOG),
-        ("microblog_spans", prepare_microblog_training_spans(spark, data_dir), MICROBLOG),
-        ("headline", prepare_headline_training(spark, data_dir), HEADLINE),
-    ]
-    out = None
-    for name, rows, preset in corpora:
-        part = run(rows, learners, kernel=preset).select(F.lit(name).alias("corpus"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 # ---------------------------------------------------------------- streams
 
 

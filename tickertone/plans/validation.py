@@ -15,7 +15,7 @@ from tickertone.config import DEFAULT_BUDGETS, FAMILIES, NUM_FEATURES
 from tickertone.operators.evaluation import cosine_aggregates, fold_scores, weighted_columns
 from tickertone.operators.foldfit import fold_predictions
 from tickertone.operators.folds import fold_selection, fold_vectors, with_folds
-from tickertone.operators.kernel import MICROBLOG
+from tickertone.operators.kernel import MICROBLOG, fit_kernels, predict_kernels
 from tickertone.plans.modeling import DESCENT_LEARNERS, LEARNERS, fit_and_predict_models
 from tickertone.session import cut_lineage
 
@@ -54,6 +54,19 @@ def fold_examples(prepared: DataFrame, k: int = 10, budgets: dict | None = None,
     return fold_vectors(f, selected, k, FAMILIES, num_features)
 
 
+# Vectors, counted once for each fold, up to which several family combinations are fitted together.
+# Small tables need fewer Spark jobs that way; large ones would only take more room.
+VECTORS_AT_ONCE = 1_000_000
+
+
+def model_vectors(rows: DataFrame, selected: DataFrame, k: int, families: list[list[str]]) -> tuple[DataFrame, DataFrame]:
+    """Training and test vectors of all folds for each list of families: list i without fold f is model i * k + f."""
+    parts = [fold_vectors(rows, selected.where(F.col("family").isin(own)), k)
+             .select((F.col("vfold") + i * k).cast("int").alias("model"), "*") for i, own in enumerate(families)]
+    vectors = cut_lineage(reduce(DataFrame.unionByName, parts))
+    return vectors.where("part = 'train'"), vectors.where("part = 'test'")
+
+
 def held_out_predictions(prepared: DataFrame, learners: tuple[str, ...], k: int = 10, combinations: tuple[int, ...] = (0,),
                      budgets: dict | None = None, kernel: dict = MICROBLOG) -> DataFrame:
     """learner, combination, fold, gold, predicted for every test row of every fold.
@@ -73,13 +86,14 @@ def held_out_predictions(prepared: DataFrame, learners: tuple[str, ...], k: int
             F.element_at(numbers, F.floor(F.col("model") / k).cast("int") + 1).alias("combination"),
             "fold", "gold", "predicted"))
     others = [name for name in learners if name not in DESCENT_LEARNERS]
-    for c in combinations if others else ():
-        vectors = cut_lineage(fold_vectors(rows, selected.where(F.col("family").isin(families[c])), k)
-                              .withColumnRenamed("vfold", "model"))
-        train, test = (vectors.where(F.col("part") == part) for part in ("train", "test"))
+    together = max(1, VECTORS_AT_ONCE // (k * rows.count())) if others else 1
+    for first in range(0, len(combinations) if others else 0, together):
+        some = combinations[first:first + together]
+        train, test = model_vectors(rows, selected, k, [families[c] for c in some])
+        number = F.array(*map(F.lit, some))[F.floor(F.col("model") / k).cast("int")]
         for name in others:
             found.append(cut_lineage(fit_and_predict_models(name, train, test, ("model", "label"), kernel).select(
-                F.lit(name).alias("learner"), F.lit(c).alias("combination"), F.col("model").alias("fold"),
+                F.lit(name).alias("learner"), number.alias("combination"), (F.col("model") % k).alias("fold"),
                 F.col("label").alias("gold"), F.col("prediction").alias("predicted"))))
     return reduce(DataFrame.unionByName, found)
 
@@ -90,6 +104,19 @@ def cross_validate(prepared: DataFrame, learner: str = "linear", k: int = 10, bu
     return fold_scores(held_out_predictions(prepared, (learner,), k, budgets=budgets, kernel=kernel), k)
 
 
+def landmark_sensitivity(prepared: DataFrame, landmarks: tuple[int, ...], k: int = 10, kernel: dict = MICROBLOG) -> DataFrame:
+    """landmarks, fold, test_rows, score of kernel regression for growing numbers of landmarks."""
+    rows = with_folds(prepared, k)
+    train, test = model_vectors(rows, cut_lineage(fold_selection(rows, k)), k, [list(FAMILIES)])
+    scores = []
+    for count in landmarks:
+        predicted = predict_kernels(test, fit_kernels(train, **kernel, landmarks=count), ("model", "label"))
+        scores.append(fold_scores(predicted.select(
+            F.col("model").alias("fold"), F.col("label").alias("gold"), F.col("prediction").alias("predicted")), k)
+            .select(F.lit(count).alias("landmarks"), "*"))
+    return reduce(DataFrame.unionByName, scores)
+
+
 def constant_baseline(loaded: DataFrame, k: int = 10) -> DataFrame:
     """Cross-validated weighted cosine of predicting +1 for every test row (one row: score)."""
     f = with_folds(loaded.select("seq", "sentiment_score"), k)
