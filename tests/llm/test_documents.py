@@ -127,6 +127,17 @@ def test_benchmark_passages_equal_trying_every_place(spark):
         assert (row.f.n_words, row.f.n_hit, list(row.f["items"])) == plain_hits(row.text, items)
 
 
+def test_many_passages_with_one_ending_and_several_indexes(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "INDEX_BYTES", 20_000)
+    items = [(i, f"{prose(i, 9)} the usual end of it") for i in range(600)]
+    stored = contamination.store_benchmark(spark.createDataFrame(items, "item_id bigint, text string"))
+    assert len(stored) > 1
+    texts = [f"{items[i][1]} {prose(i, 30)}" for i in range(0, 600, 97)] + ["a usual end of it"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in docs.select("text", contamination.benchmark_hits(F.col("text"), stored).alias("f")).collect():
+        assert (row.f.n_words, row.f.n_hit, list(row.f["items"])) == plain_hits(row.text, items)
+
+
 def test_quality_on_held_out_labels(spark, sf0001):
     documents = spark.read.parquet(f"{sf0001}/documents.parquet")
     labels = spark.read.parquet(f"{sf0001}/labels.parquet")

@@ -68,6 +68,12 @@ def test_archives_round_trip(spark):
     assert next(warc.read_records(frame[entry.offset:]))[1]["Page-ID"] == "3"
     whole = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(files.read_file(entry.file)), read_across_frames=True)
     assert list(warc.read_records(whole.read()))
+    # Single records are found through the table that lies beside the bundles.
+    wanted = sorted(r.record_id for r in rows)[::3]
+    again = warc.open_index(spark, index.inputFiles()[0].rpartition("/")[0].rpartition("/")[0])
+    found = warc.find_records(again, spark.createDataFrame([(w,) for w in wanted], "record_id string")).collect()
+    assert {(r.record_id, r.page_id, r.payload_digest) for r in found} == {
+        (r.record_id, r.page_id, r.payload_digest) for r in rows if r.record_id in set(wanted)}
     smaller = warc.read_archives(warc.write_archives(pages, "2016-01-01T00:00:00Z", min_revisit_bytes=5))
     assert {r.record_type for r in smaller.collect() if r.payload_bytes < 5} == {"response"}
     assert warc.read_archives(warc.write_archives(pages.limit(0), "2016-01-01T00:00:00Z")).collect() == []

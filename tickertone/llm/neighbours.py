@@ -2,8 +2,8 @@
 
 Vectors are centred and rotated at random, and of every coordinate only the sign is
 kept, with two correction scalars.  Codes estimate inner products together with an
-error bound.  Only vectors whose upper bound reaches the k-th best lower bound are
-compared in full, in double precision.
+error bound.  The vectors that look best are compared in full, in double precision.  Then
+only those are compared, too, whose upper bound reaches the k-th best score found so far.
 """
 
 from __future__ import annotations
@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from tickertone.llm import files
 from tickertone.session import cut_lineage
 
-INDEX_ROWS = 32_768
+INDEX_ROWS = 8_192
 QUERY_ROWS = 4_096
+MAX_TASKS = 10_000
 # Width of the error bound in standard errors of the estimate.
 BOUND_ERRORS = 3.0
 _QUERIES_AT_ONCE = 64
+# Of the best estimates, so many times k are compared first.
+_FIRST_LOOK = 3
 
 
 def usable(vector: Column, dimensions: int) -> Column:
@@ -69,14 +72,19 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
         some = queries[start:start + _QUERIES_AT_ONCE]
         near, bound = estimate(some, codes, lengths, fit, centre, turn)
         own = ids[None, :] == query_ids[start:start + _QUERIES_AT_ONCE, None]
-        low = np.where(own, -np.inf, near - bound)
-        least = np.partition(low, -k, axis=1)[:, -k] if low.shape[1] > k else np.full(len(some), -np.inf)
-        wanted = (near + bound >= least[:, None]) & ~own
+        near[own] = -np.inf
+        first = min(len(ids), _FIRST_LOOK * k)
+        likely = np.argpartition(near, len(ids) - first, axis=1)[:, len(ids) - first:]
         for i, query in enumerate(some):
-            chosen = np.flatnonzero(wanted[i])
-            scores = (vectors[chosen].astype(np.float64) * query).sum(axis=1)
-            best = np.lexsort((ids[chosen], -scores))[:k]
-            yield start + i, ids[chosen][best], scores[best]
+            scores = np.full(len(ids), -np.inf)
+            looked = likely[i][near[i, likely[i]] > -np.inf]
+            scores[looked] = (vectors[looked].astype(np.float64) * query).sum(axis=1)
+            least = np.partition(scores, -k)[-k] if len(ids) > k else -np.inf
+            rest = np.flatnonzero((near[i] + bound[i] >= least) & (scores == -np.inf) & (near[i] > -np.inf))
+            scores[rest] = (vectors[rest].astype(np.float64) * query).sum(axis=1)
+            chosen = np.flatnonzero(scores > -np.inf)
+            best = chosen[np.lexsort((ids[chosen], -scores[chosen]))[:k]]
+            yield start + i, ids[best], scores[best]
 
 
 def _store(vectors: DataFrame, folder: str, rows: int, centre: np.ndarray | None, turn: np.ndarray) -> DataFrame:
@@ -160,7 +168,9 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int) -> DataF
                      pa.array(np.concatenate(ids)), pa.array(np.concatenate(scores))],
                     names=["query_id", "asked_in", "asked_at", "vec_id", "score"])
 
-    partial = pairs.repartition("file", "queries").mapInArrow(
+    # Pairs are rows of a few bytes, which Spark would merge into one task if it were left to it.
+    n_tasks = min(index.count() * max(1, len(asked_files)), MAX_TASKS)
+    partial = pairs.repartition(n_tasks, "file", "queries").mapInArrow(
         search, "query_id bigint, asked_in string, asked_at bigint, vec_id bigint, score double")
     order = Window.partitionBy("asked_in", "asked_at").orderBy(F.desc("score"), "vec_id")
     return (partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

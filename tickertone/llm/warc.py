@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm import files
@@ -26,6 +26,10 @@ from tickertone.session import cut_lineage
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 64 << 20
+FRAMES_A_TASK = 8
+MAX_TASKS = 10_000
+# Table of records beside the bundles.
+INDEX_NAME = "records.parquet"
 # Magic numbers of the seekable format: the skippable frame's, and the one that ends the file.
 SEEK_FRAME = 0x184D2A5E
 SEEK_END = 0x8F92EAB1
@@ -156,8 +160,29 @@ def write_archives(pages: DataFrame, date: str, min_revisit_bytes: int = 0) -> D
             yield close_bundle()
 
     marked = join_side_table(pages, shared, F.col("digest") == F.col("of_digest"))
-    return cut_lineage(marked.select("page_id", "url", "payload", "response_id").mapInArrow(
-        write, "record_id string, file string, frame bigint, frame_bytes bigint, offset bigint"))
+    index = marked.select("page_id", "url", "payload", "response_id").mapInArrow(
+        write, "record_id string, file string, frame bigint, frame_bytes bigint, offset bigint")
+    index.write.parquet(f"{folder}/{INDEX_NAME}")
+    return open_index(pages.sparkSession, folder)
+
+
+def open_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of records that ``write_archives`` stored beside its bundles in ``folder``."""
+    return spark.read.parquet(f"{folder}/{INDEX_NAME}")
+
+
+def find_records(index: DataFrame, record_ids: DataFrame) -> DataFrame:
+    """The records whose ``record_id`` is asked for.  Only the frames that hold them are read."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                packed = files.read_file(row["file"], row["frame"], row["frame_bytes"])
+                data = zstandard.ZstdDecompressor().decompress(packed)
+                found = next(read_records(data[row["offset"]:]))
+                yield pa.RecordBatch.from_pylist([_parsed(*found[1:])], schema=_RECORD)
+
+    return index.join(record_ids.select("record_id").distinct(), "record_id").mapInArrow(pick, _RECORD_FIELDS)
 
 
 def read_archives(bundles: DataFrame) -> DataFrame:
@@ -181,12 +206,14 @@ def read_archives(bundles: DataFrame) -> DataFrame:
                 data = zstandard.ZstdDecompressor().decompress(files.read_file(row["file"], row["start"], row["size"]))
                 yield pa.RecordBatch.from_pylist([_parsed(*found[1:]) for found in read_records(data)], schema=_RECORD)
 
-    listed = bundles.select("file").distinct().mapInArrow(frames, "file string, start bigint, size bigint")
-    return listed.repartition("file", "start").mapInArrow(
-        records, "record_id string, record_type string, page_id bigint, url string, payload_bytes bigint, "
-                 "payload_digest string, refers_to bigint, payload binary")
+    # Frames are listed in rows of a few bytes, which Spark would merge into one task if it were left to it.
+    listed = cut_lineage(bundles.select("file").distinct().mapInArrow(frames, "file string, start bigint, size bigint"))
+    n_tasks = min(1 + listed.count() // FRAMES_A_TASK, MAX_TASKS)
+    return listed.repartition(n_tasks, "file", "start").mapInArrow(records, _RECORD_FIELDS)
 
 
+_RECORD_FIELDS = ("record_id string, record_type string, page_id bigint, url string, payload_bytes bigint, "
+                  "payload_digest string, refers_to bigint, payload binary")
 _RECORD = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("page_id", pa.int64()),
                      ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                      ("refers_to", pa.int64()), ("payload", pa.binary())])
