@@ -195,37 +195,69 @@ def test_mixture_meets_targets(documents):
     assert mixture.mix_sources(documents.limit(0)).collect() == []
 
 
-def test_network_gradient_and_scores(spark, documents):
-    tokens = np.arange(50) % 7
-    network = language_model.WindowNetwork(1024)
-    context = network.windows(tokens, np.array([20, 20, 50]))
-    assert context[:, 0].tolist() == [network.blank] * 3 + [1, 2, 3]
-    before = network.log_probabilities(context, tokens).sum()
-    for _ in range(30):
-        network.train(context, tokens)
-    assert network.log_probabilities(context, tokens).sum() > before / 2
-    rows = language_model.score_documents(documents, group_tokens=3000).collect()
-    assert len(rows) == documents.count()
-    for r in rows:
-        assert (r.log_likelihood < 0 and r.per_token < 0) if r.n_tokens else (r.log_likelihood, r.per_token) == (0, None)
+def plain_log_probability(network, tokens, at):
+    """Log-probability of one place of a stream, from the network's tables."""
+    tables = {name: table.astype(float) for name, table in network._tables.items()}
+    hidden = tables["bias"][0].copy()
+    for shift, place in zip(language_model.SHIFTS, tables["places"]):
+        hidden += tables["words"][tokens[at + shift]] * (1 + place)
+    hidden = np.append(np.tanh(hidden), 1)
+    own = int(np.searchsorted(network._starts, tokens[at], "right")) - 1
+    members = tables["members"][network._starts[own]:network._ends[own]]
+    out = 0
+    for table, chosen in ((tables["classes"], own), (members, tokens[at] - network._starts[own])):
+        scores = table @ hidden
+        out += scores[chosen] - np.log(np.exp(scores).sum())
+    return out
+
+
+def test_network_follows_word_order_better_than_frequencies():
+    rng = np.random.default_rng(2)
+    # Made-up text: each token is followed by the next one, from random starts.
+    texts = [((int(rng.integers(0, 90)) + np.arange(40)) % 90).astype("<u4").tobytes() for _ in range(400)] + [b""]
+    network = language_model.WindowNetwork(np.full(90, 160))
+    stream = network.stream(texts)
+    used = stream != network.blank
+    assert used.sum() == 16_000 and network.log_probabilities(stream)[used].mean() == pytest.approx(-np.log(90), abs=0.02)
+    for _ in range(20):
+        network.train(stream)
+    scores = network.log_probabilities(stream)
+    assert scores[used].mean() > -np.log(90) / 2 and not scores[~used].any()
+    for at in np.flatnonzero(used)[::1_999]:
+        assert scores[at] == pytest.approx(plain_log_probability(network, stream, at), abs=1e-3)
+
+
+def test_document_scores(spark, documents, monkeypatch):
+    found = []
+    for size in (language_model.STREAM_BYTES, 500):
+        monkeypatch.setattr(language_model, "STREAM_BYTES", size)
+        rows = language_model.score_documents(documents, group_tokens=3000).collect()
+        assert len(rows) == documents.count()
+        for r in rows:
+            assert (r.log_likelihood < 0 and r.per_token < 0) if r.n_tokens else (r.log_likelihood, r.per_token) == (0, None)
+        found.append(sorted((str(r.doc_id), r.n_tokens) for r in rows))
+    assert found[0] == found[1]
     assert language_model.score_documents(documents.limit(0)).collect() == []
 
 
 @pytest.mark.parametrize("n_tokens", [7, 1024, 2100])
 def test_probabilities_of_all_tokens_add_up_to_one(n_tokens):
-    network = language_model.WindowNetwork(n_tokens)
-    context = np.tile(np.arange(6)[:, None], n_tokens)
+    network = language_model.WindowNetwork(np.arange(n_tokens, 0, -1))
+    around = np.arange(3, dtype="<u4")
+    texts = [np.concatenate([around, [t], around]).astype("<u4").tobytes() for t in range(n_tokens)]
+    stream = network.stream(texts)
+    middle = 6 + 10 * np.arange(n_tokens)
     for _ in range(2):
-        assert np.exp(network.log_probabilities(context, np.arange(n_tokens))).sum() == pytest.approx(1, abs=1e-4)
-        network.train(network.windows(np.arange(n_tokens), np.array([n_tokens])), np.arange(n_tokens))
+        assert np.exp(network.log_probabilities(stream)[middle]).sum() == pytest.approx(1, abs=1e-3)
+        network.train(stream)
 
 
 def test_words_never_share_ids_and_the_vocabulary_grows(spark):
     def learned(n):  # made-up words, each less frequent than the one before
         texts = [" ".join(f"w{i * 7919}" for i in range(1, n) if k % i == 0) for k in range(n)]
         return vocabulary.learn_pieces(spark.createDataFrame([(f"the {t} the",) for t in texts] + [(None,)], "text string"))
-    (small, _), (large, total) = learned(200), learned(2000)
-    assert len(small) < len(large) and total > 4000 and large[0] == b"the "
+    (small, _, _), (large, counts, total) = learned(200), learned(2000)
+    assert len(small) < len(large) and total > 4000 and len(counts) == len(large) and counts == sorted(counts, reverse=True) and large[0] == b"the "
     ids = vocabulary.WordIds(large)
     words = [b"the", b"th", b"t", b"he", "ü".encode(), *(b"w%d" % i for i in range(50_000))]
     assert len({ids[w] for w in words}) == len(words) and len(ids[b"the"]) == 4

@@ -2,9 +2,9 @@
 
 The network sees the words on both sides of a position and predicts the word in the
 gap; a document's score is the sum of these conditional log-probabilities.  Frequent
-words are tokens, rare ones several (see ``vocabulary``).  A token is predicted in steps
-down a tree, first its class, then its class within that, down to its own place, so that
-the cost of a prediction grows only with the logarithm of the vocabulary.
+words are tokens, rare ones several (see ``vocabulary``).  A token is predicted in two
+steps, first its class and then its place there.  The most frequent tokens are classes by
+themselves, so that most predictions are cheap however large the vocabulary.
 
 Training covers every document once.  Documents are dealt into groups of about equal
 size by a hash, each group trains a copy of the network in NumPy, and the copies are
@@ -14,206 +14,219 @@ averaged; this is done for the first half of every group and again for the secon
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.llm import files
 from tickertone.llm.tables import written
-from tickertone.llm.vocabulary import learn_pieces, token_ids
-from tickertone.session import cut_lineage
+from tickertone.llm.vocabulary import learn_pieces, packed, token_ids
 
-# Branches of each class in the tree of tokens.
-BRANCHES = 32
+# Classes of tokens grow by one member for so many tokens before them.
+CLASS_GROWTH = 16
 SIDE = 3
 SHIFTS = [*range(-SIDE, 0), *range(1, SIDE + 1)]
 WIDTH = 24
 BATCH = 8192
 STEP = 0.15
 GROUP_WORDS = 4_000_000
-# Pieces into which the parameters are cut to be averaged by several tasks.
-PIECES = 8
+MANY_GROUPS = 128
+# Parameters are averaged in pieces of this many, each in one place.
+PIECE_VALUES = 1 << 18
+# Token ids that are read in a row.
+STREAM_BYTES = 4 << 20
+
+
+def class_starts(n_tokens: int) -> np.ndarray:
+    """First token of each class: frequent tokens by themselves, then ever more of the rarer ones together."""
+    starts, at = [], 0
+    while at < n_tokens:
+        starts.append(at)
+        at += 1 + at // CLASS_GROWTH
+    return np.array(starts)
 
 
 class WindowNetwork:
-    """Predicts the token in a gap from ``SIDE`` tokens on either side; ids are below ``n_tokens``."""
-
-    def __init__(self, n_tokens: int, values: np.ndarray | None = None) -> None:
-        self.blank = n_tokens
-        # Tokens below a branch on each level, and the number of the level's first class.
-        self._spans, self._firsts, classes = [1], [], 0
-        while self._spans[0] * BRANCHES < n_tokens:
-            self._spans.insert(0, self._spans[0] * BRANCHES)
-        for span in self._spans:
-            self._firsts.append(classes)
-            classes += -(-n_tokens // (span * BRANCHES))
-        shapes = {"words": (n_tokens + 1, WIDTH), "places": (2 * SIDE, WIDTH), "bias": (WIDTH,),
-                  "members": (len(self._spans), WIDTH, BRANCHES), "classes": (classes, WIDTH + BRANCHES)}
-        size = sum(int(np.prod(s)) for s in shapes.values())
+    """Predicts the token in a gap from ``SIDE`` tokens on either side; ids are below ``len(counts)``.
+
+    ``counts`` says how frequent the tokens are, most frequent first.  The untrained network
+    predicts by that alone.
+    """
+
+    def __init__(self, counts: np.ndarray, values: np.ndarray | None = None) -> None:
+        self.counts, self.blank = counts, len(counts)
+        self._starts = class_starts(len(counts))
+        self._ends = np.append(self._starts[1:], len(counts))
+        self._class = np.repeat(np.arange(len(self._starts)), self._ends - self._starts).astype(np.uint16)
+        shapes = {"words": (len(counts) + 1, WIDTH), "places": (2 * SIDE, WIDTH), "bias": (1, WIDTH),
+                  "classes": (len(self._starts), WIDTH + 1), "members": (len(counts), WIDTH + 1)}
+        sizes = {name: int(np.prod(shape)) for name, shape in shapes.items()}
         fresh = values is None
-        if fresh:
-            values = np.random.default_rng(5).normal(0, 0.1, size)
-        self.values = values.astype(np.float32, copy=True)
-        squares = np.full(size, 1e-3, np.float32)
+        self.values = np.zeros(sum(sizes.values()), np.float32) if fresh else values.astype(np.float32, copy=True)
+        squares = np.full(len(self.values), 1e-3, np.float32)
+        self._room, self._batch = np.empty(0, np.float32), 1
         self._tables: dict[str, np.ndarray] = {}
         self._squares: dict[str, np.ndarray] = {}
         at = 0
         for name, shape in shapes.items():
-            part = slice(at, at + int(np.prod(shape)))
+            part = slice(at, at + sizes[name])
             self._tables[name], self._squares[name] = self.values[part].reshape(shape), squares[part].reshape(shape)
             at = part.stop
         if fresh:
-            self._tables["words"][self.blank] = 0
-            for first, span in zip(self._firsts, self._spans):
-                last, used = divmod(-(-n_tokens // span) - 1, BRANCHES)
-                self._tables["classes"][first + last, WIDTH + used + 1:] = -30  # branches without tokens
-
-    def windows(self, tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Context ids of every position; places beyond a document's edge hold the blank id."""
-        starts = np.r_[0, ends[:-1]]
-        lengths = ends - starts
-        first, last = np.repeat(starts, lengths), np.repeat(ends, lengths)
-        here = np.arange(len(tokens))
-        around = []
-        for shift in SHIFTS:
-            there = here + shift
-            inside = (there >= first) & (there < last)
-            around.append(np.where(inside, tokens[np.clip(there, 0, len(tokens) - 1)], self.blank))
-        return np.stack(around)
-
-    def examples(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        tokens = np.frombuffer(b"".join(texts), "<u4").astype(np.int64)
-        return self.windows(tokens, np.cumsum([len(t) // 4 for t in texts], dtype=np.int64)), tokens
-
-    def _hidden(self, context: np.ndarray) -> np.ndarray:
-        total = np.tile(self._tables["bias"], (context.shape[1], 1))
-        for ids, place in zip(context, self._tables["places"]):
-            total += self._tables["words"][ids] * (1 + place)
-        return np.tanh(total)
-
-    def _steps(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each level: the targets' classes and branches, the gated hidden values, the branches' probabilities."""
-        for first, span, members in zip(self._firsts, self._spans, self._tables["members"]):
-            classes, branches = np.divmod(targets // span, BRANCHES)
-            classes += first
-            of_class = self._tables["classes"][classes]
-            gated = hidden * (1 + of_class[:, :WIDTH])
-            yield classes, branches, gated, _softmax(gated @ members + of_class[:, WIDTH:])
-
-    def log_probabilities(self, context: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Log-probability of each target given its context."""
-        out = np.zeros(len(targets))
-        for i in range(0, len(targets), BATCH):
-            part = targets[i:i + BATCH]
-            for _, branches, _, likely in self._steps(self._hidden(context[:, i:i + BATCH]), part):
-                out[i:i + BATCH] += np.log(likely[np.arange(len(part)), branches] + 1e-30)
+            self._tables["words"][:-1] = np.random.default_rng(5).normal(0, 0.3, (len(counts), WIDTH))
+            often = np.log(np.asarray(counts, float) + 0.5)
+            self._tables["members"][:, WIDTH] = often
+            self._tables["classes"][:, WIDTH] = np.logaddexp.reduceat(often, self._starts)
+            self._tables["classes"][:, WIDTH] -= self._tables["classes"][:, WIDTH].max()
+
+    def stream(self, texts: list[bytes]) -> np.ndarray:
+        """All tokens in a row, with blanks before, between and behind the texts."""
+        gap = np.full(SIDE, self.blank, "<u4").tobytes()
+        return np.frombuffer(gap.join([b"", *texts, b""]), "<u4").astype(np.int64)
+
+    def _hidden(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Vectors of the tokens, the places that hold one (not counting the edges), and what the network makes of those."""
+        vectors, n = self._tables["words"][tokens], len(tokens) - 2 * SIDE
+        total = np.tile(self._tables["bias"], (n, 1))
+        for shift, place in zip(SHIFTS, self._tables["places"]):
+            total += vectors[SIDE + shift:SIDE + shift + n] * (1 + place)
+        used = np.flatnonzero(tokens[SIDE:SIDE + n] != self.blank)
+        hidden = np.ones((len(used), WIDTH + 1), np.float32)
+        np.tanh(total[used], out=hidden[:, :WIDTH])
+        return vectors, used, hidden
+
+    def _choose(self, name: str, members: slice, hidden: np.ndarray, targets: np.ndarray,
+                learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
+        """Log-probability of each target among ``members`` of a table and, while learning, the slopes of ``hidden``."""
+        table, rows = self._tables[name][members], np.arange(len(targets))
+        size = len(hidden) * len(table)
+        if size > len(self._room):
+            self._room = np.empty(size, np.float32)
+        # Fresh memory for every matrix would take longer than the calculation.
+        likely = np.matmul(hidden, table.T, out=self._room[:size].reshape(len(hidden), len(table)))
+        likely -= likely.max(axis=1, keepdims=True)
+        np.exp(likely, out=likely)
+        likely *= 1 / (likely @ np.ones((len(table), 1), np.float32))
+        out = np.log(likely[rows, targets] + 1e-30)
+        if not learn:
+            return out, None
+        likely[rows, targets] -= 1
+        back = likely @ table
+        self._descend(name, likely.T @ (hidden * np.float32(1 / self._batch)), members)
+        return out, back
+
+    def _predict(self, hidden: np.ndarray, targets: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
+        """Log-probability of each target and, while learning, the slopes of ``hidden``."""
+        self._batch = max(1, len(targets))
+        classes = self._class[targets]
+        out, back = self._choose("classes", slice(None), hidden, classes, learn)
+        # Targets of one class are predicted together.
+        order = np.argsort(classes, kind="stable")
+        cuts = np.searchsorted(classes[order], np.arange(len(self._starts) + 1))
+        for c in np.flatnonzero((np.diff(cuts) > 0) & (self._ends - self._starts > 1)):
+            own = order[cuts[c]:cuts[c + 1]]
+            found, slopes = self._choose("members", slice(self._starts[c], self._ends[c]), hidden[own],
+                                         targets[own] - self._starts[c], learn)
+            out[own] += found
+            if learn:
+                back[own] += slopes
+        return out, back
+
+    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
+        """Log-probability of every place of a stream given its neighbours; 0 for blanks."""
+        out = np.zeros(len(tokens))
+        for i in range(SIDE, len(tokens) - SIDE, BATCH):
+            part = tokens[i - SIDE:i + BATCH + SIDE]
+            _, used, hidden = self._hidden(part)
+            out[i + used] = self._predict(hidden, part[SIDE + used], False)[0]
         return out
 
-    def train(self, context: np.ndarray, targets: np.ndarray) -> None:
-        """One pass over the windows of successive positions in steps of ``BATCH``, with per-parameter step sizes."""
-        for i in range(0, len(targets), BATCH):
-            self._step(context[:, i:i + BATCH], targets[i:i + BATCH])
-
-    def _step(self, context: np.ndarray, targets: np.ndarray) -> None:
-        n, rows = len(targets), np.arange(len(targets))
-        hidden = self._hidden(context)
-        back, members, classes, of_class = np.zeros_like(hidden), [], [], []
-        for level, (found, branches, gated, error) in enumerate(self._steps(hidden, targets)):
-            error[rows, branches] -= 1
-            to_gated = error @ self._tables["members"][level].T
-            back += to_gated * (1 + self._tables["classes"][found, :WIDTH])
-            members.append(gated.T @ error)
-            classes.append(found)
-            of_class.append(np.concatenate([to_gated * hidden, error], axis=1))
-        back *= 1 - hidden * hidden
-        # Each token is in the windows of its neighbours; what they ask of it is added up first.
-        around, places = np.full(n + 2 * SIDE, self.blank), np.zeros_like(self._tables["places"])
-        pull = np.zeros((n + 2 * SIDE, WIDTH), np.float32)
-        for i, (shift, ids) in enumerate(zip(SHIFTS, context)):
-            inside = ids != self.blank
-            at = slice(SIDE + shift, SIDE + shift + n)
-            around[at][inside] = ids[inside]
-            own = back * inside[:, None]
-            places[i] = np.einsum("ij,ij->j", own, self._tables["words"][ids])
-            pull[at] += own * (1 + self._tables["places"][i])
-        seen, words = _sum_rows(around, pull)
+    def train(self, tokens: np.ndarray) -> None:
+        """One pass over a stream in steps of ``BATCH`` places, with per-parameter step sizes."""
+        for i in range(SIDE, len(tokens) - SIDE, BATCH):
+            self._step(tokens[i - SIDE:i + BATCH + SIDE])
+
+    def _step(self, tokens: np.ndarray) -> None:
+        vectors, used, hidden = self._hidden(tokens)
+        if not len(used):
+            return
+        back = np.zeros((len(tokens) - 2 * SIDE, WIDTH), np.float32)
+        slopes = self._predict(hidden, tokens[SIDE + used], True)[1]
+        back[used] = (slopes * (1 - hidden * hidden))[:, :WIDTH]
+        pull, places = np.zeros_like(vectors), np.zeros_like(self._tables["places"])
+        for i, shift in enumerate(SHIFTS):
+            at = slice(SIDE + shift, SIDE + shift + len(back))
+            places[i] = np.einsum("ij,ij->j", back, vectors[at])
+            pull[at] += back * (1 + self._tables["places"][i])
+        order = np.argsort(tokens)
+        first = np.flatnonzero(np.diff(tokens[order], prepend=-1))
+        seen = tokens[order[first]]
+        words = np.add.reduceat(pull[order], first, axis=0)
         words[seen == self.blank] = 0
-        self._descend("words", words / n, seen)
-        for found, slopes in zip(classes, of_class):
-            seen, slopes = _sum_rows(found, slopes)
-            self._descend("classes", slopes / n, seen)
-        self._descend("members", np.stack(members) / n)
-        self._descend("places", places / n)
-        self._descend("bias", back.sum(axis=0) / n)
+        self._descend("words", words / len(used), seen)
+        self._descend("places", places / len(used))
+        self._descend("bias", back.sum(axis=0, keepdims=True) / len(used))
 
     def _descend(self, name: str, slope: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
-        slope = slope.astype(np.float32)
         squares = self._squares[name][rows] + slope * slope
         self._squares[name][rows] = squares
         self._tables[name][rows] -= STEP * slope / np.sqrt(squares)
 
 
-def _sum_rows(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys and the sum of each one's rows."""
-    distinct = np.flatnonzero(np.bincount(keys))
-    if len(distinct) == 1:
-        return distinct, rows.sum(axis=0, keepdims=True)
-    place = np.zeros(distinct[-1] + 1, np.int64)
-    place[distinct] = np.arange(len(distinct))
-    keys = place[keys]
-    return distinct, np.stack([np.bincount(keys, column) for column in rows.T.astype(np.float64, order="C")], axis=1)
+@lru_cache(maxsize=2)
+def _loaded(counts: str, values: tuple[str, ...]) -> WindowNetwork:
+    """The network whose token counts and pieces of parameters lie in these files."""
+    parts = [np.frombuffer(files.read_file(address), "<f4") for address in values]
+    return WindowNetwork(np.frombuffer(files.read_file(counts), "<i8"), np.concatenate(parts) if parts else None)
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return scores / scores.sum(axis=1, keepdims=True)
+def _streams(network: WindowNetwork, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Texts in runs of about ``STREAM_BYTES``: first and last number, and their tokens in a row."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) if len(texts) else np.zeros(0)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + STREAM_BYTES, "right")))
+        yield start, end, network.stream(texts[start:end].to_pylist())
+        start = end
 
 
-def _trained(corpus: DataFrame, half: int, n_tokens: int, start: np.ndarray | None) -> np.ndarray:
-    """Average of the groups' networks after training on one half of each, weighted by tokens."""
+def _trained(corpus: DataFrame, half: int, counts: str, start: tuple[str, ...], folder: str) -> tuple[str, ...]:
+    """Average of the groups' networks after training on one half of each, weighted by tokens: files of its pieces."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, group, seen = WindowNetwork(n_tokens, start), None, 0
-
-        def pieces() -> pa.RecordBatch:
-            cut = np.array_split(network.values * np.float32(seen), PIECES)
-            return pa.RecordBatch.from_pylist(
-                [{"piece": i, "n": seen, "total": c.astype("<f4").tobytes()} for i, c in enumerate(cut)])
-
+        # Networks of the groups that a task gets are added up here, so that it sends one.
+        network, group, seen, total, n = None, None, 0, 0.0, 0
         for batch in batches:
             groups = batch["grp"].to_numpy()
             for value in dict.fromkeys(groups.tolist()):
                 if value != group:
                     if seen:
-                        yield pieces()
-                    network, group, seen = WindowNetwork(n_tokens, start), value, 0
-                texts = batch["ids"].filter(pa.array(groups == value)).to_pylist()
-                for i in range(0, len(texts), 512):
-                    context, targets = network.examples(texts[i:i + 512])
-                    network.train(context, targets)
-                    seen += len(targets)
+                        total, n = total + network.values * np.float64(seen), n + seen
+                    first = _loaded(counts, start)
+                    network, group, seen = WindowNetwork(first.counts, first.values), value, 0
+                for _, _, tokens in _streams(network, batch["ids"].filter(pa.array(groups == value))):
+                    network.train(tokens)
+                    seen += int((tokens != network.blank).sum())
         if seen:
-            yield pieces()
+            total, n = total + network.values * np.float64(seen), n + seen
+        for piece in range(0, len(network.values) if n else 0, PIECE_VALUES):
+            part = (total[piece:piece + PIECE_VALUES] / n).astype("<f4")
+            yield pa.RecordBatch.from_pylist([{"piece": piece, "n": n, "mean": part.tobytes()}])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        counts: dict[int, int] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                piece = row["piece"]
-                totals[piece] = totals.get(piece, 0) + np.frombuffer(row["total"], "<f4").astype(np.float64)
-                counts[piece] = counts.get(piece, 0) + row["n"]
-        if totals:
-            yield pa.RecordBatch.from_pylist(
-                [{"piece": p, "n": counts[p], "total": t.astype("<f8").tobytes()} for p, t in totals.items()])
-
-    schema = "piece bigint, n bigint, total binary"
-    rows = (corpus.where(F.col("half") == half).select("grp", "ids").mapInArrow(train, schema)
-            .repartition(PIECES, "piece").mapInArrow(add, schema).collect())
-    if not rows:
-        return WindowNetwork(n_tokens, start).values
-    return np.concatenate([np.frombuffer(r["total"], "<f8") / r["n"] for r in sorted(rows, key=lambda r: r["piece"])])
+    def average(group: pa.Table) -> pa.Table:
+        weights = group["n"].to_numpy()
+        mean = sum(np.frombuffer(part.as_py(), "<f4") * (n / weights.sum()) for part, n in zip(group["mean"], weights))
+        piece = group["piece"][0].as_py()
+        return pa.table({"piece": [piece], "file": [files.write_file(folder, f"piece-{piece}", mean.astype("<f4").tobytes())]})
+
+    rows = (corpus.where(F.col("half") == half).select("grp", "ids").mapInArrow(train, "piece bigint, n bigint, mean binary")
+            .groupBy("piece").applyInArrow(average, "piece bigint, file string").collect())
+    return tuple(r["file"] for r in sorted(rows, key=lambda r: r["piece"])) or start
 
 
 def score_documents(documents: DataFrame, group_tokens: int = GROUP_WORDS) -> DataFrame:
@@ -223,26 +236,29 @@ def score_documents(documents: DataFrame, group_tokens: int = GROUP_WORDS) -> Da
     blank texts have no tokens, a log-likelihood of 0 and a null ``per_token``.
     Which rows train together depends on doc_id and text alone.
     """
-    pieces, n_words = learn_pieces(documents)
-    n_tokens = len(pieces)
-    encoded = cut_lineage(documents.select("doc_id", token_ids(F.col("text"), pieces).alias("ids")))
-    n_groups = 1 + n_words // group_tokens
-    place = F.xxhash64("doc_id", "ids")
+    folder = files.new_folder(documents.sparkSession, "language-model")
+    pieces, frequencies, n_words = learn_pieces(documents)
+    vocabulary = files.write_file(folder, "pieces", packed(pieces))
+    counts = files.write_file(folder, "counts", np.array(frequencies, "<i8").tobytes())
+    # So that networks don't outweigh the corpus, groups get larger where there would be very many.
+    n_groups = 1 + max(min(n_words // group_tokens, MANY_GROUPS), n_words // (8 * group_tokens))
+    place = F.xxhash64("doc_id", "text")
     corpus = written(
-        encoded.withColumn("grp", F.pmod(place, F.lit(n_groups))).withColumn("half", F.pmod(F.shiftright(place, 40), F.lit(2)))
-        .repartitionByRange(n_groups, "grp").sortWithinPartitions("grp", "half", place), "encoded")
-    values = _trained(corpus, 1, n_tokens, _trained(corpus, 0, n_tokens, None))
+        documents.select("doc_id", token_ids(F.col("text"), vocabulary).alias("ids"), place.alias("place"))
+        .repartition(n_groups, "place").withColumn("grp", F.spark_partition_id())
+        .withColumn("half", F.pmod(F.shiftright("place", 40), F.lit(2))).sortWithinPartitions("half", "place"), "encoded")
+    values = _trained(corpus, 1, counts, _trained(corpus, 0, counts, (), folder), folder)
 
     @F.arrow_udf("double")
     def likelihood(ids: pa.Array) -> pa.Array:
-        network, sums = WindowNetwork(n_tokens, values), []
-        for start in range(0, len(ids), 512):
-            texts = ids[start:start + 512].to_pylist()
-            context, targets = network.examples(texts)
-            running = np.r_[0.0, np.cumsum(network.log_probabilities(context, targets))]
-            ends = np.cumsum([0] + [len(t) // 4 for t in texts])
-            sums.append(running[ends[1:]] - running[ends[:-1]])
-        return pa.array(np.concatenate([np.zeros(0), *sums]))
+        network, sums = _loaded(counts, values), np.zeros(len(ids))
+        for start, end, tokens in _streams(network, ids):
+            running = np.append(0.0, np.cumsum(network.log_probabilities(tokens)))
+            # Each text follows a gap of blanks, which add nothing.
+            lengths = pc.binary_length(ids[start:end]).to_numpy(zero_copy_only=False) // 4 + SIDE
+            ends = np.cumsum(lengths)
+            sums[start:end] = running[ends] - running[ends - lengths]
+        return pa.array(sums)
 
     length = (F.octet_length("ids") / 4).cast("bigint")
     return (corpus.select("doc_id", length.alias("n_tokens"), likelihood("ids").alias("log_likelihood"))

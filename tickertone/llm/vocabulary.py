@@ -8,8 +8,10 @@ have the same ids.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from math import isqrt
 
 import numpy as np
@@ -17,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.llm import files
 from tickertone.llm.tables import written
 
 END = b" "
@@ -69,8 +72,8 @@ def _count_runs(counts: Counter[bytes], batch: pa.RecordBatch) -> None:
                 counts[run] += n
 
 
-def learn_pieces(documents: DataFrame) -> tuple[list[bytes], int]:
-    """The vocabulary of all texts, most frequent pieces first, and how many words they have.
+def learn_pieces(documents: DataFrame) -> tuple[list[bytes], list[int], int]:
+    """The vocabulary of all texts, most frequent pieces first, their counts, and how many words the texts have.
 
     It grows about as the square root of the corpus, so that it stays small enough
     for one worker while its rarest pieces are seen ever more often.
@@ -83,7 +86,13 @@ def learn_pieces(documents: DataFrame) -> tuple[list[bytes], int]:
         counts[bytes(row.piece)] += row.n
     for row in words.where(F.col("n") >= least).toLocalIterator():
         counts[bytes(row.piece) + END] += row.n
-    return sorted(counts, key=lambda piece: (-counts[piece], piece)), total
+    pieces = sorted(counts, key=lambda piece: (-counts[piece], piece))
+    return pieces, [counts[piece] for piece in pieces], total
+
+
+def packed(pieces: list[bytes]) -> bytes:
+    """The vocabulary as the contents of a file."""
+    return json.dumps([piece.decode("latin-1") for piece in pieces]).encode()
 
 
 class WordIds(dict):
@@ -108,11 +117,16 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, words_of(text)))
 
 
-def token_ids(text: Column, pieces: list[bytes]) -> Column:
-    """Ids of the words of each text."""
+@lru_cache(maxsize=1)
+def _loaded(address: str) -> WordIds:
+    return WordIds([piece.encode("latin-1") for piece in json.loads(files.read_file(address))])
+
+
+def token_ids(text: Column, address: str) -> Column:
+    """Ids of the words of each text, by the vocabulary in the file at ``address``."""
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids = WordIds(pieces)
+        ids = _loaded(address)
         for texts in batches:
             yield pa.array([ids.encode(t) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
