@@ -108,3 +108,17 @@ def score_json_microblogs(spark: SparkSession, train_path: str, test_path: str,
         loaders.load_microblogs_labelled(train, spans_mode=True), loaders.load_microblogs_unlabelled(test, spans_mode=True))]
     output = f"{table_root(spark)}/exports/json_microblogs/{run_stamp()}"
     return score_unlabelled(*prepared, output, learner).withColumnRenamed("seq", "line")
+
+
+def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies of a message whose labels for the same symbol disagree, one row for each group of copies.
+
+    Messages are copies if they have the same words in the same order, so case, blanks and
+    punctuation don't matter.  Messages without words are left out.
+    """
+    rows = loaded(spark, data_dir, "microblog_train").select(
+        "seq", "text", F.upper(F.trim("cashtag")).alias("symbol"), tx.tokenize(F.col("text")).alias("words"), "sentiment_score")
+    return (rows.where(F.size("words") > 0).groupBy("symbol", "words").agg(
+        F.min("seq").alias("first_seq"), F.min_by("text", "seq").alias("text"), F.sort_array(F.collect_list("seq")).alias("seqs"),
+        F.min("sentiment_score").alias("lowest"), F.max("sentiment_score").alias("highest"))
+        .where("lowest < highest").select("first_seq", "symbol", "text", "seqs", "lowest", "highest"))
