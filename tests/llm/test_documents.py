@@ -270,5 +270,7 @@ def test_stages_keep_columns_and_one_of_each_group(spark, documents):
     assert kept.columns == documents.columns
     ids = [r.doc_id for r in kept.collect()]
     assert ids.count(60) == 1 and 61 not in ids and 62 not in ids and ids.count(None) == 1 and ids.count(1) == 1
+    dotted = spark.createDataFrame([(1, "b", 1), (1, "a", 2), (2, "a", 3)], "doc_id bigint, text string, `a.b` int")
+    assert [tuple(r) for r in stages.keep_one_of_each_group(spark, dotted, "").collect()] == [(1, "a", 2)]
     mixed = stages.mix(spark, documents, "")
     assert mixed.columns == documents.columns and mixed.count() > 0

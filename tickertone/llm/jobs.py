@@ -50,7 +50,7 @@ def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
         "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("rows").alias("law"), F.xxhash64("text").alias("text_hash"))
+        F.lit("rows").alias("law"), F.xxhash64(text).alias("text_hash"))
     return ring.assign_shards(documents, F.col("text_hash"), F.col("doc_id"), shards=40).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

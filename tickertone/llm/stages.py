@@ -25,11 +25,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least doc_id of every near-duplicate group.
 
-    Rows that repeat that doc_id count once.  Rows without doc_id all stay.
+    Of rows that repeat that doc_id, the one with the smallest text stays.  Rows without doc_id all stay.
     """
     kept = simhash.near_duplicates(docs).select(F.col("component_id").alias("doc_id")).where("doc_id is not null")
-    named = docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    named = (docs.join(kept.distinct(), "doc_id", "left_semi").groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.min_by(row, F.coalesce("text", F.lit(""))).alias("_row")))
+    return (named.select(*[F.col("_row").getField(c).alias(c) for c in docs.columns])
+            .unionByName(docs.where("doc_id is null")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
