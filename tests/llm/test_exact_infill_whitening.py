@@ -59,6 +59,13 @@ def test_exact_duplicates_equal_a_plain_grouping(documents, broadcast_rows):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
+def test_many_repeated_fingerprints_are_not_sent_to_every_executor(spark, scratch, documents):
+    spark.range(1000).selectExpr("id as fp").write.parquet(f"{scratch}/wanted")
+    texts = documents.withColumn("fp", exact.F.xxhash64("text"))
+    found = exact._having(texts, spark.read.parquet(f"{scratch}/wanted"), 10)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_texts_with_one_fingerprint_are_told_apart(documents, monkeypatch):
     # Every text gets the same fingerprint, so only the comparison of texts can part them.
     real = exact.F.xxhash64

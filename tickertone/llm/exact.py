@@ -71,8 +71,9 @@ def _having(texts: DataFrame, wanted: DataFrame, broadcast_rows: int) -> DataFra
     if wanted.count() <= broadcast_rows:
         return texts.join(F.broadcast(wanted), "fp", "left_semi")
     salted = wanted.select("fp", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
+    # Spark takes ``salted`` for no larger than ``wanted`` and would send all of it to every executor.
     return (texts.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("int"))
-            .join(salted, ["fp", "salt"], "left_semi").drop("salt"))
+            .join(salted.hint("merge"), ["fp", "salt"], "left_semi").drop("salt"))
 
 
 def exact_duplicates(documents: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
