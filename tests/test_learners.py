@@ -1,5 +1,9 @@
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tickertone.operators import products
+from tickertone.operators.descent import Descent, fit_descent
 from tickertone.plans.modeling import LEARNERS, fit_and_predict_vectors
 
 
@@ -21,3 +25,30 @@ def test_every_learner_tells_good_from_bad(vectors, learner):
 def test_unknown_learner_is_refused(vectors):
     with pytest.raises(ValueError):
         fit_and_predict_vectors("oracle", vectors, vectors)
+
+
+def test_steps_of_a_descent_need_no_jobs_of_their_own(spark, vectors):
+    context = spark.sparkContext
+    context.setJobGroup("long-descent", "many small steps")
+    fitted = fit_descent(vectors.withColumn("group", F.lit(0)), [Descent("slow", 0.01, iterations=60, tol=0.0)], 1, 10)
+    context.setJobGroup("others", "")
+    assert fitted.steps[0, 0] == 60
+    assert len(context.statusTracker().getJobIdsForGroup("long-descent")) < 30
+
+
+def test_sums_of_products_equal_a_plain_matrix():
+    rng = np.random.default_rng(4)
+    counts, label = rng.integers(0, 3, (20, 9)).astype(float), rng.normal(size=20)
+    scale = rng.integers(0, 3, (20, 2)) / 2
+    row, term = np.nonzero(counts)
+    entries = products.Entries(row, term, counts[row, term], label, scale)
+    used, bucket, factor = np.arange(9) != 4, np.arange(9) // 2, rng.normal(size=5)
+    cells = products.Cells.of([entries], 9)
+    total = np.zeros((2, cells.n_sums))
+    products.add_products(total, cells, entries)
+    for model, sums in enumerate(total):
+        own = (counts * used) @ (np.arange(5) == bucket[:, None]) * factor * scale[:, [model]]
+        buckets, matrix, right = products.model_matrix(sums, cells, products.Space(used, bucket, factor))
+        assert buckets.tolist() == [0, 1, 2, 3, 4][:len(buckets)]
+        assert matrix == pytest.approx((own.T @ own)[np.ix_(buckets, buckets)])
+        assert right == pytest.approx((own.T @ label)[buckets])
