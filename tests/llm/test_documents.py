@@ -252,6 +252,37 @@ def test_probabilities_of_all_tokens_add_up_to_one(n_tokens):
         network.train(stream)
 
 
+def test_choices_stay_few_and_agree_with_one_by_one_slopes():
+    rng = np.random.default_rng(4)
+    network = language_model.WindowNetwork(np.arange(40_000, 0, -1))
+    assert max(len(network._tables["groups"]), network._ways) <= 35
+    # Made-up tokens, most of them frequent, so that some choices fill several blocks and others a part of one.
+    targets = np.sort((40_000 * rng.random(3000) ** 6).astype(np.int64))
+    hidden = rng.normal(0, 0.5, (3000, language_model.WIDTH + 1)).astype(np.float32)
+    parents, chosen = targets // network._ways, targets % network._ways
+    table = network._tables["members"].reshape(-1, network._ways, language_model.WIDTH + 1)
+    table[:] += rng.normal(0, 0.3, table.shape)
+    scores = np.einsum("ij,ikj->ik", hidden, table[parents])
+    likely = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+    expected = np.log(likely[np.arange(3000), chosen])
+    likely[np.arange(3000), chosen] -= 1
+    back, slope = np.einsum("ik,ikj->ij", likely, table[parents]), np.zeros_like(table)
+    np.add.at(slope, parents, likely[:, :, None] * hidden[:, None] / 3000)
+    after = table - language_model.STEP * slope / np.sqrt(1e-3 + slope * slope)
+    found, slopes = network._choose("members", parents, chosen, hidden, True)
+    assert np.allclose(found, expected, atol=1e-4) and np.allclose(slopes, back, atol=1e-4)
+    assert np.allclose(table, after, atol=1e-4)
+
+
+def test_pieces_are_counted_as_they_are_used(spark):
+    # Made-up words, each of them once: "abcd" starts them all, so "ab" and "a" spell nothing.
+    texts = spark.createDataFrame([(f"abcd{i:03d}",) for i in range(300)], "text string")
+    pieces, counts, _ = vocabulary.learn_pieces(texts)
+    used = np.bincount(np.concatenate([np.frombuffer(vocabulary.WordIds(pieces).encode(f"abcd{i:03d}".encode()), "<u4")
+                                       for i in range(300)]), minlength=len(pieces))
+    assert used.tolist() == counts and b"ab" not in pieces and counts[pieces.index(b"abcd")] == 300
+
+
 def test_words_never_share_ids_and_the_vocabulary_grows(spark):
     def learned(n):  # made-up words, each less frequent than the one before
         texts = [" ".join(f"w{i * 7919}" for i in range(1, n) if k % i == 0) for k in range(n)]

@@ -2,9 +2,9 @@
 
 The network sees the words on both sides of a position and predicts the word in the
 gap; a document's score is the sum of these conditional log-probabilities.  Frequent
-words are tokens, rare ones several (see ``vocabulary``).  A token is predicted in two
-steps, first its class and then its place there.  The most frequent tokens are classes by
-themselves, so that most predictions are cheap however large the vocabulary.
+words are tokens, rare ones several (see ``vocabulary``).  A token is predicted in three
+steps: the group of its class, the class, and its place there.  Each step has about as many
+choices as the cube root of the vocabulary, so that predictions are cheap however large it is.
 
 Training covers every document once.  Documents are dealt into groups of about equal
 size by a hash, each group trains a copy of the network in NumPy, and the copies are
@@ -26,12 +26,18 @@ from tickertone.llm import files
 from tickertone.llm.tables import written
 from tickertone.llm.vocabulary import learn_pieces, packed, token_ids
 
-# Classes of tokens grow by one member for so many tokens before them.
-CLASS_GROWTH = 16
+# Up to so many tokens have a single group of classes.
+ONE_GROUP = 1024
+# Score of choices that stand for no token.
+NEVER = -50
 SIDE = 3
 SHIFTS = [*range(-SIDE, 0), *range(1, SIDE + 1)]
 WIDTH = 24
 BATCH = 8192
+# Places that are scored at a time once the network is trained.
+SCORED = 4 * BATCH
+# Rows in a block: those of a block choose among the same groups, classes or members.
+BLOCK_ROWS = {"groups": 1024, "classes": 64, "members": 16}
 STEP = 0.15
 GROUP_WORDS = 4_000_000
 MANY_GROUPS = 128
@@ -41,15 +47,6 @@ PIECE_VALUES = 1 << 18
 STREAM_BYTES = 4 << 20
 
 
-def class_starts(n_tokens: int) -> np.ndarray:
-    """First token of each class: frequent tokens by themselves, then ever more of the rarer ones together."""
-    starts, at = [], 0
-    while at < n_tokens:
-        starts.append(at)
-        at += 1 + at // CLASS_GROWTH
-    return np.array(starts)
-
-
 class WindowNetwork:
     """Predicts the token in a gap from ``SIDE`` tokens on either side; ids are below ``len(counts)``.
 
@@ -59,16 +56,19 @@ class WindowNetwork:
 
     def __init__(self, counts: np.ndarray, values: np.ndarray | None = None) -> None:
         self.counts, self.blank = counts, len(counts)
-        self._starts = class_starts(len(counts))
-        self._ends = np.append(self._starts[1:], len(counts))
-        self._class = np.repeat(np.arange(len(self._starts)), self._ends - self._starts).astype(np.uint16)
+        steps = 2 if len(counts) <= ONE_GROUP else 3
+        self._ways = ways = next(b for b in range(1, len(counts) + 1) if b ** steps >= len(counts))
+        self._starts = np.arange(0, len(counts), ways)
+        self._ends = np.minimum(self._starts + ways, len(counts))
+        n_groups = -(-len(self._starts) // ways)
         shapes = {"words": (len(counts) + 1, WIDTH), "places": (2 * SIDE, WIDTH), "bias": (1, WIDTH),
-                  "classes": (len(self._starts), WIDTH + 1), "members": (len(counts), WIDTH + 1)}
+                  "groups": (n_groups, WIDTH + 1), "classes": (n_groups * ways, WIDTH + 1),
+                  "members": (n_groups * ways * ways, WIDTH + 1)}
         sizes = {name: int(np.prod(shape)) for name, shape in shapes.items()}
         fresh = values is None
         self.values = np.zeros(sum(sizes.values()), np.float32) if fresh else values.astype(np.float32, copy=True)
         squares = np.full(len(self.values), 1e-3, np.float32)
-        self._room, self._batch = np.empty(0, np.float32), 1
+        self._rooms: dict[str, np.ndarray] = {}
         self._tables: dict[str, np.ndarray] = {}
         self._squares: dict[str, np.ndarray] = {}
         at = 0
@@ -78,10 +78,21 @@ class WindowNetwork:
             at = part.stop
         if fresh:
             self._tables["words"][:-1] = np.random.default_rng(5).normal(0, 0.3, (len(counts), WIDTH))
-            often = np.log(np.asarray(counts, float) + 0.5)
-            self._tables["members"][:, WIDTH] = often
-            self._tables["classes"][:, WIDTH] = np.logaddexp.reduceat(often, self._starts)
-            self._tables["classes"][:, WIDTH] -= self._tables["classes"][:, WIDTH].max()
+            often = np.zeros(len(self._tables["members"]))
+            often[:len(counts)] = np.asarray(counts, float) + 0.5
+            for name in ("members", "classes", "groups"):
+                among = often.reshape(-1, n_groups if name == "groups" else ways)
+                total = among.sum(axis=1)
+                share = among / np.maximum(total, 0.5)[:, None]
+                self._tables[name][:, WIDTH] = np.log(np.maximum(share, np.exp(NEVER))).ravel()
+                often = total
+
+    def _room(self, purpose: str, *shape: int) -> np.ndarray:
+        """Memory that is kept from call to call: fresh memory for every matrix would take as long as the calculation."""
+        size = int(np.prod(shape))
+        if len(self._rooms.get(purpose, ())) < size:
+            self._rooms[purpose] = np.empty(size * 5 // 4, np.float32)
+        return self._rooms[purpose][:size].reshape(shape)
 
     def stream(self, texts: list[bytes]) -> np.ndarray:
         """All tokens in a row, with blanks before, between and behind the texts."""
@@ -89,60 +100,84 @@ class WindowNetwork:
         return np.frombuffer(gap.join([b"", *texts, b""]), "<u4").astype(np.int64)
 
     def _hidden(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Vectors of the tokens, the places that hold one (not counting the edges), and what the network makes of those."""
+        """Vectors of the tokens, the places that hold one by ascending token (not counting the edges), and what
+        the network makes of those."""
         vectors, n = self._tables["words"][tokens], len(tokens) - 2 * SIDE
         total = np.tile(self._tables["bias"], (n, 1))
         for shift, place in zip(SHIFTS, self._tables["places"]):
             total += vectors[SIDE + shift:SIDE + shift + n] * (1 + place)
-        used = np.flatnonzero(tokens[SIDE:SIDE + n] != self.blank)
+        # Blanks have the largest number.
+        own = tokens[SIDE:SIDE + n]
+        used = np.argsort(own)[:np.count_nonzero(own != self.blank)]
         hidden = np.ones((len(used), WIDTH + 1), np.float32)
         np.tanh(total[used], out=hidden[:, :WIDTH])
         return vectors, used, hidden
 
-    def _choose(self, name: str, members: slice, hidden: np.ndarray, targets: np.ndarray,
+    def _choose(self, name: str, parents: np.ndarray, chosen: np.ndarray, hidden: np.ndarray,
                 learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log-probability of each target among ``members`` of a table and, while learning, the slopes of ``hidden``."""
-        table, rows = self._tables[name][members], np.arange(len(targets))
-        size = len(hidden) * len(table)
-        if size > len(self._room):
-            self._room = np.empty(size, np.float32)
-        # Fresh memory for every matrix would take longer than the calculation.
-        likely = np.matmul(hidden, table.T, out=self._room[:size].reshape(len(hidden), len(table)))
-        likely -= likely.max(axis=1, keepdims=True)
+        """Log-probability of what is ``chosen`` below each of the ascending ``parents`` and, while learning, the
+        slopes of ``hidden``."""
+        ways = len(self._tables[name]) if name == "groups" else self._ways
+        table, squares = (part[name].reshape(-1, ways, WIDTH + 1) for part in (self._tables, self._squares))
+        size, height = np.bincount(parents), BLOCK_ROWS[name]
+        seen = np.flatnonzero(size)
+        size = size[seen]
+        # Every parent's rows fill blocks of their own, so that all blocks are multiplied in one call.
+        blocks = -(-size // height)
+        first = np.cumsum(blocks) - blocks
+        at = np.arange(len(parents)) + np.repeat(first * height - np.cumsum(size) + size, size)
+        n_blocks = int(blocks.sum())
+        rows = self._room("rows", n_blocks, height, WIDTH + 1)
+        rows.fill(0)
+        rows.reshape(-1, WIDTH + 1)[at] = hidden
+        weights = np.take(table, np.repeat(seen, blocks), axis=0, mode="clip",
+                          out=self._room("weights", n_blocks, ways, WIDTH + 1))
+        likely = np.matmul(rows, weights.transpose(0, 2, 1), out=self._room("likely", n_blocks, height, ways))
+        flat, picked = likely.reshape(-1, ways), at * ways + chosen
+        if max(likely.max(), -likely.min()) > 80:
+            flat -= flat.max(axis=1, keepdims=True)
+        out = likely.reshape(-1)[picked]
         np.exp(likely, out=likely)
-        likely *= 1 / (likely @ np.ones((len(table), 1), np.float32))
-        out = np.log(likely[rows, targets] + 1e-30)
+        total = flat @ np.ones(ways, np.float32)
+        out -= np.log(total[at])
         if not learn:
             return out, None
-        likely[rows, targets] -= 1
-        back = likely @ table
-        self._descend(name, likely.T @ (hidden * np.float32(1 / self._batch)), members)
+        share = np.zeros(len(flat), np.float32)
+        share[at] = 1 / total[at]
+        flat *= share[:, None]
+        likely.reshape(-1)[picked] -= 1
+        back = np.matmul(likely, weights, out=self._room("back", *rows.shape)).reshape(-1, WIDTH + 1)[at]
+        rows *= np.float32(1 / len(parents))
+        # The weights aren't needed any more.
+        each = np.matmul(likely.transpose(0, 2, 1), rows, out=weights)
+        slope = np.take(each, first, axis=0, mode="clip", out=self._room("slope", len(seen), ways, WIDTH + 1))
+        for i in np.flatnonzero(blocks > 1):
+            of_parent = slice(first[i] * height, (first[i] + blocks[i]) * height)
+            np.matmul(flat[of_parent].T, rows.reshape(-1, WIDTH + 1)[of_parent], out=slope[i])
+        self._descend(table, squares, slope, seen)
         return out, back
 
     def _predict(self, hidden: np.ndarray, targets: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log-probability of each target and, while learning, the slopes of ``hidden``."""
-        self._batch = max(1, len(targets))
-        classes = self._class[targets]
-        out, back = self._choose("classes", slice(None), hidden, classes, learn)
-        # Targets of one class are predicted together.
-        order = np.argsort(classes, kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(len(self._starts) + 1))
-        for c in np.flatnonzero((np.diff(cuts) > 0) & (self._ends - self._starts > 1)):
-            own = order[cuts[c]:cuts[c + 1]]
-            found, slopes = self._choose("members", slice(self._starts[c], self._ends[c]), hidden[own],
-                                         targets[own] - self._starts[c], learn)
-            out[own] += found
+        """Log-probability of each of the ascending targets and, while learning, the slopes of ``hidden``."""
+        classes = targets // self._ways
+        groups = classes // self._ways
+        out, back = self._choose("groups", np.zeros_like(groups), groups, hidden, learn)
+        for name, parents, chosen in (("classes", groups, classes - groups * self._ways),
+                                      ("members", classes, targets - self._starts[classes])):
+            found, slopes = self._choose(name, parents, chosen, hidden, learn)
+            out += found
             if learn:
-                back[own] += slopes
+                back += slopes
         return out, back
 
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """Log-probability of every place of a stream given its neighbours; 0 for blanks."""
         out = np.zeros(len(tokens))
-        for i in range(SIDE, len(tokens) - SIDE, BATCH):
-            part = tokens[i - SIDE:i + BATCH + SIDE]
+        for i in range(SIDE, len(tokens) - SIDE, SCORED):
+            part = tokens[i - SIDE:i + SCORED + SIDE]
             _, used, hidden = self._hidden(part)
-            out[i + used] = self._predict(hidden, part[SIDE + used], False)[0]
+            if len(used):
+                out[i + used] = self._predict(hidden, part[SIDE + used], False)[0]
         return out
 
     def train(self, tokens: np.ndarray) -> None:
@@ -167,14 +202,22 @@ class WindowNetwork:
         seen = tokens[order[first]]
         words = np.add.reduceat(pull[order], first, axis=0)
         words[seen == self.blank] = 0
-        self._descend("words", words / len(used), seen)
-        self._descend("places", places / len(used))
-        self._descend("bias", back.sum(axis=0, keepdims=True) / len(used))
-
-    def _descend(self, name: str, slope: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
-        squares = self._squares[name][rows] + slope * slope
-        self._squares[name][rows] = squares
-        self._tables[name][rows] -= STEP * slope / np.sqrt(squares)
+        for name, slope, rows in (("words", words, seen), ("places", places, np.arange(2 * SIDE)),
+                                  ("bias", back.sum(axis=0, keepdims=True), np.arange(1))):
+            self._descend(self._tables[name], self._squares[name], slope / len(used), rows)
+
+    def _descend(self, table: np.ndarray, squares: np.ndarray, slope: np.ndarray, rows: np.ndarray) -> None:
+        """Change rows of a table against their slopes, with a step size for every parameter."""
+        total = np.take(squares, rows, axis=0, mode="clip", out=self._room("total", *slope.shape))
+        changed = np.multiply(slope, slope, out=self._room("changed", *slope.shape))
+        total += changed
+        squares[rows] = total
+        np.sqrt(total, out=total)
+        np.divide(slope, total, out=total)
+        total *= STEP
+        np.take(table, rows, axis=0, mode="clip", out=changed)
+        changed -= total
+        table[rows] = changed
 
 
 @lru_cache(maxsize=2)

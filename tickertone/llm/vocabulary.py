@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from math import isqrt
 
 import numpy as np
@@ -65,11 +65,10 @@ def _count_words(counts: Counter[bytes], batch: pa.RecordBatch) -> None:
         counts.update(words_of(text))
 
 
-def _count_runs(counts: Counter[bytes], batch: pa.RecordBatch) -> None:
-    for word, n in zip(batch["piece"].to_pylist(), batch["n"].to_pylist()):
-        for size in RUNS:
-            for run in _cut(word + END, size):
-                counts[run] += n
+def _count_runs(size: int, counts: Counter[bytes], batch: pa.RecordBatch) -> None:
+    for piece, n in zip(batch["piece"].to_pylist(), batch["n"].to_pylist()):
+        for run in _cut(piece, size):
+            counts[run] += n
 
 
 def learn_pieces(documents: DataFrame) -> tuple[list[bytes], list[int], int]:
@@ -82,8 +81,13 @@ def learn_pieces(documents: DataFrame) -> tuple[list[bytes], list[int], int]:
     total = words.agg(F.sum("n")).first()[0] or 0
     least = max(2, isqrt(total) // FINENESS)
     counts = Counter({bytes([b]): 0 for b in range(256)})
-    for row in _summed(words.where(F.col("n") < least), _count_runs).where(F.col("n") >= least).toLocalIterator():
-        counts[bytes(row.piece)] += row.n
+    rare = words.where(F.col("n") < least).select(F.concat("piece", F.lit(END)).alias("piece"), "n")
+    for size in RUNS:
+        # Shorter runs count only where they spell a longer one that is rare, as each is used.
+        runs = written(_summed(rare, partial(_count_runs, size)), "runs")
+        for row in runs.where((F.col("n") >= least) | F.lit(size == 1)).toLocalIterator():
+            counts[bytes(row.piece)] += row.n
+        rare = runs.where(F.col("n") < least)
     for row in words.where(F.col("n") >= least).toLocalIterator():
         counts[bytes(row.piece) + END] += row.n
     pieces = sorted(counts, key=lambda piece: (-counts[piece], piece))
