@@ -79,3 +79,14 @@ def test_family_combinations_switch_groups_off():
     assert on[4] == {"bnsynsets", "frames"}
     assert on[5] == {"bnsynsets"}
     assert on[6] == {"frames"}
+
+
+def test_many_folds_are_vectorised_like_few(spark):
+    from tickertone.operators.folds import fold_selection, fold_vectors
+    rows = [(i, [["a", "b", "c"][i % 3]] * (1 + i % 2), ((i * 29) % 17 - 8) / 8) for i in range(71)]
+    df = spark.createDataFrame(rows, "seq long, lemmas array<string>, sentiment_score double")
+    f = folded(df, 70)
+    vectors = fold_vectors(f, fold_selection(f, 70, {"lemmas": 3}, ("lemmas",)), 70, ("lemmas",))
+    own = {r["seq"]: r["vfold"] for r in vectors.where("part = 'test'").collect()}
+    assert vectors.count() == 70 * 71
+    assert own == {i: i for i in range(70)}

@@ -38,3 +38,13 @@ def test_repeated_keys_are_rejected(spark):
     table = spark.createDataFrame([("a", "1"), ("a", "2")], "k string, v string")
     with pytest.raises(ValueError):
         lookup_elements(df, "a", "o", table, "k", "v", "replace")
+
+
+def test_terms_are_found_in_order_with_repeats(spark):
+    from tickertone.functions.lookup import find_terms
+    df = spark.createDataFrame([(1, ["b", "x", "a", "b", None], ["a"]), (2, None, ["a", "a"]), (3, [], None)],
+                               "seq long, lemmas array<string>, frames array<string>")
+    table = spark.createDataFrame([("lemmas", "a", 1), ("lemmas", "b", 2), ("frames", "a", 3)], "family string, term string, value int")
+    found = df.withColumn("found", find_terms(("lemmas", "frames"), table))
+    assert {r["seq"]: r["found"] for r in found.collect()} == {1: [2, 1, 2, 3], 2: [3, 3], 3: []}
+    assert find_terms(("lemmas",), table, max_entries=2) is None
