@@ -52,3 +52,17 @@ def test_sums_of_products_equal_a_plain_matrix():
         assert buckets.tolist() == [0, 1, 2, 3, 4][:len(buckets)]
         assert matrix == pytest.approx((own.T @ own)[np.ix_(buckets, buckets)])
         assert right == pytest.approx((own.T @ label)[buckets])
+
+
+def test_a_fit_takes_as_many_jobs_for_many_partitions_as_for_one(spark):
+    from tickertone.plans.modeling import fit_linear
+    rows = spark.createDataFrame([(i, (i % 5 - 2) / 2, [i % 7, 7 + i % 3], [1.0, 0.5]) for i in range(80)],
+                                 "seq long, label double, indices array<int>, values array<double>")
+    context, jobs, weights = spark.sparkContext, [], []
+    for n in (1, 4):
+        context.setJobGroup(f"fit-{n}", "")
+        weights.append(fit_linear(rows.repartition(n)).weights[0, 0])
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"fit-{n}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert weights[0] == pytest.approx(weights[1])
+    assert jobs[0] == jobs[1] > 0
