@@ -74,9 +74,11 @@ def test_forest_does_not_depend_on_how_rows_arrive(spark):
 
 def test_stream_takes_side_tables_beyond_the_inline_limit(spark, sf0001, scratch, monkeypatch):
     from tickertone.functions import lookup
+    from tickertone.operators import families
     from tickertone.plans import jobs
     from tickertone.streaming import jobs as streams
     monkeypatch.setattr(lookup.lookup_elements, "__defaults__", (*lookup.lookup_elements.__defaults__[:-1], 0))
+    monkeypatch.setattr(families.find_families, "__defaults__", (0,))
     stored = streams.stream_enrich_microblogs(spark, sf0001, f"{scratch}/joined").select("seq", "lemmas", "frames")
     monkeypatch.undo()
     wanted = jobs.prepare_microblog_training_text(spark, sf0001).select("seq", "lemmas", "frames")
