@@ -66,3 +66,14 @@ def test_a_fit_takes_as_many_jobs_for_many_partitions_as_for_one(spark):
     context.setLocalProperty("spark.jobGroup.id", None)
     assert weights[0] == pytest.approx(weights[1])
     assert jobs[0] == jobs[1] > 0
+
+
+def test_kernel_regression_stores_no_kernel_values(spark):
+    from tickertone.operators.kernel import fit_kernel
+    from tickertone.session import list_names
+    rows = spark.createDataFrame([(i, i % 7 / 7, [i % 5, 5 + i % 3], [1.0, 0.5]) for i in range(60)],
+                                 "seq long, label double, indices array<int>, values array<double>")
+    kept = spark.sparkContext.getCheckpointDir()
+    before = list_names(spark, kept)
+    assert fit_kernel(rows, 0.1, 0.01, landmarks=8, num_features=8).gap <= 0.01
+    assert list_names(spark, kept) == before
